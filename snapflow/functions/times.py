@@ -45,13 +45,13 @@ def utc_date(seconds: Column) -> Column:
 def format_epoch(seconds: Column) -> Column:
     """Epoch seconds as ``yyyy-MM-dd HH:mm:ss`` text in UTC, calendar year."""
     day_seconds = seconds - F.floor(seconds / _SECONDS_PER_DAY) * _SECONDS_PER_DAY
-    return F.format_string(
+    return F.when(seconds.isNotNull(), F.format_string(
         "%s %02d:%02d:%02d",
         utc_date(seconds).cast("string"),
         F.floor(day_seconds / 3600).cast("int"),
         F.floor((day_seconds % 3600) / 60).cast("int"),
         (day_seconds % 60).cast("int"),
-    )
+    ))
 
 
 def shifted_time(c: Column | str, seconds: int) -> Column:
