@@ -1,6 +1,6 @@
-"""Fragments for the reference SQL kept beside each dataset query.
+"""Fragments for the DuckDB SQL kept beside each dataset query.
 
-The reference SQL states, in plain DuckDB SQL over the dataset's tables
+The SQL states, in plain DuckDB SQL over the dataset's tables
 (registered as views under their own names), what a query returns; the
 tests run it and compare.  These helpers spell out the fragments the
 statements share: column lists, strict time parsing and trimmed keys.

@@ -1,4 +1,4 @@
-"""Dataset queries compared with their reference SQL on the smallest and the odd dataset."""
+"""Dataset queries compared with the SQL stated beside them on the smallest and the odd dataset."""
 
 from __future__ import annotations
 
