@@ -86,8 +86,8 @@ def assign_dense_sequence(df: DataFrame, order_by: Sequence[str] | None = None,
                    F.floor((F.col(_COPIES) - 1) / chunk_rows).cast("bigint"))))
                .withColumn(_CHUNK_LEN, F.least(F.lit(chunk_rows).cast("bigint"),
                                                 F.col(_COPIES) - F.col(_CHUNK) * chunk_rows)))
-    ordered = (chunked.repartitionByRange(parts, *sort_exprs, F.col(_CHUNK))
-               .sortWithinPartitions(*sort_exprs, F.col(_CHUNK)))
+    ranged = chunked.repartitionByRange(parts, *sort_exprs, F.col(_CHUNK))
+    ordered = ranged.sortWithinPartitions(*sort_exprs, F.col(_CHUNK))
     # Copies are expanded after the shuffle; Generate keeps the sorted order,
     # so the row id inside each partition is the row's local rank.
     expanded = ordered.withColumn("__snapflow_copy",
@@ -98,7 +98,10 @@ def assign_dense_sequence(df: DataFrame, order_by: Sequence[str] | None = None,
         F.monotonically_increasing_id().alias(_ROWID),
     )
     local = F.col(_ROWID) - F.shiftleft(F.col(_PART).cast("bigint"), 33)
-    sizes = indexed.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
+    # Partition sizes read the same range shuffle (Spark reuses the exchange)
+    # and need neither the sort nor the expanded copies.
+    sizes = (ranged.groupBy(F.spark_partition_id().alias(_PART))
+             .agg(F.sum(_CHUNK_LEN).alias(_SIZE)))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     # One row per range partition: the broadcast is bounded by ``parts``.
     offsets = sizes.select(_PART, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFFSET))

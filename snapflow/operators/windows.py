@@ -1,18 +1,18 @@
 """Time windows anchored on the data's own newest time.
 
 The newest time is a maximum over parsed values, so empty strings, zero
-dates and other junk text can never win.  It is planned as a scalar
-subquery: computed once, then compared with every row, with no join and no
-round trip through the driver.
+dates and other junk text can never win.  It is one aggregated value; the
+cutoff derived from it becomes a literal filter, which Parquet scans can use
+to skip row groups that hold only older times.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapflow.functions.times import (date_start_seconds, epoch_seconds, parse_time,
-                                      utc_date)
+from snapflow.functions.times import (date_start_seconds, epoch_seconds, format_epoch,
+                                      parse_time, utc_date)
 
 
 def max_modified_time(df: DataFrame, column: str = "modified_date_time",
@@ -21,9 +21,25 @@ def max_modified_time(df: DataFrame, column: str = "modified_date_time",
     return df.agg(F.max(parse_time(column)).alias(name))
 
 
-def newest_seconds(df: DataFrame, column: str) -> Column:
-    """Scalar column: epoch seconds of the newest parsable time in ``column``."""
-    return df.select(F.max(epoch_seconds(column))).scalar()
+def _bounds(df: DataFrame, column: str, cutoff_of) -> tuple[int | None, str | None]:
+    """One aggregated row: the cutoff in epoch seconds and as text."""
+    newest = F.max(epoch_seconds(column))
+    row = (df.agg(newest.alias("newest"))
+           .select(cutoff_of(F.col("newest")).alias("cutoff"))
+           .select("cutoff", format_epoch(F.col("cutoff")).alias("cutoff_text"))
+           .first())
+    return row["cutoff"], row["cutoff_text"]
+
+
+def _since(df: DataFrame, column: str, cutoff: int | None, cutoff_text: str | None) -> DataFrame:
+    if cutoff is None:
+        return df.where(F.lit(False))
+    # Valid times are fixed-width text, so text order is time order: the text
+    # bound keeps every qualifying row and is pushed into the Parquet scan,
+    # where row-group statistics skip old data.  The parsed comparison then
+    # drops junk text.
+    return df.where((F.col(column) >= F.lit(cutoff_text))
+                    & (epoch_seconds(column) >= F.lit(cutoff)))
 
 
 def lookback_months(df: DataFrame, column: str = "modified_date_time",
@@ -33,13 +49,13 @@ def lookback_months(df: DataFrame, column: str = "modified_date_time",
     The day number is clamped to the end of a shorter month.  Rows whose
     time does not parse are dropped.
     """
-    newest = newest_seconds(df, column)
-    cutoff = date_start_seconds(F.add_months(utc_date(newest), -months))
-    return df.where(epoch_seconds(column) >= cutoff)
+    cutoff, text = _bounds(
+        df, column, lambda newest: date_start_seconds(F.add_months(utc_date(newest), -months)))
+    return _since(df, column, cutoff, text)
 
 
 def lookback_seconds(df: DataFrame, column: str = "modified_date_time",
                      seconds: int = 3600) -> DataFrame:
     """Rows modified at most ``seconds`` before the newest parsable time, inclusive."""
-    newest = newest_seconds(df, column)
-    return df.where(epoch_seconds(column) >= newest - F.lit(seconds))
+    cutoff, text = _bounds(df, column, lambda newest: newest - F.lit(seconds))
+    return _since(df, column, cutoff, text)
