@@ -32,6 +32,11 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, frames)
 
 
+def row_count(df: DataFrame, name: str = "row_count") -> DataFrame:
+    """One row: the number of rows, repeats included."""
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
 def row_presence(left: DataFrame, right: DataFrame) -> DataFrame:
     """Distinct rows of both inputs with the number of copies each side holds.
 

@@ -23,6 +23,8 @@ fixed by writing the classified rows once before anything is appended.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ from snapflow.functions.times import epoch_seconds
 from snapflow.layouts import (END_MESSAGE_TYPE, FEED_COLUMNS, FLIGHT_COLUMNS,
                               FLIGHT_TARGET_ONLY, START_MESSAGE_TYPE)
 from snapflow.operators.changes import union_all
+from snapflow.operators.columns import filter_value
 from snapflow.operators.matching import enrich_join, pair_events, tolerance_join
 from snapflow.operators.windows import lookback_months, lookback_seconds
 from snapflow.sinks.tables import insert_append
@@ -77,15 +80,11 @@ def _with_known_keys(feed: DataFrame, target: DataFrame, strict_keys: bool) -> D
     """Flag feed rows whose key occurs anywhere in the target (times ignored)."""
     f, fk = key_columns(feed, KEY_PARTS, strict_keys, "__snapflow_fk")
     t, tk = key_columns(target.select(*KEY_PARTS), KEY_PARTS, strict_keys, "__snapflow_tk")
-    cond_notnull = [F.col(k).isNotNull() for k in tk]
-    known = t.select(*tk).where(cond_notnull[0] if len(tk) == 1 else
-                                cond_notnull[0] & cond_notnull[1]).distinct()
-    known = known.withColumn(_KNOWN, F.lit(True)).alias("k")
+    # Distinct keys, collapsed before the shuffle, so the join adds no rows.
+    known = (t.select(*tk).where(reduce(and_, [F.col(k).isNotNull() for k in tk])).distinct()
+             .withColumn(_KNOWN, F.lit(True)).alias("k"))
     f = f.alias("f")
-    cond = None
-    for a, b in zip(fk, tk):
-        c = F.col(f"f.{a}") == F.col(f"k.{b}")
-        cond = c if cond is None else cond & c
+    cond = reduce(and_, [F.col(f"f.{a}") == F.col(f"k.{b}") for a, b in zip(fk, tk)])
     return f.join(known, cond, "left").select(
         *[F.col(f"f.`{c}`") for c in feed.columns],
         F.coalesce(F.col(f"k.{_KNOWN}"), F.lit(False)).alias(_KNOWN))
@@ -224,7 +223,8 @@ def parse_messages(messages: DataFrame, root: str = MESSAGE_ROOT,
     padding matter) are kept; ``kind`` is ``start`` or ``end``.  Both kinds
     read the same field paths under ``root``.
     """
-    kept = messages.where(F.col("msg_type").isin(start_type, end_type))
+    kept = union_all(filter_value(messages, "msg_type", start_type),
+                     filter_value(messages, "msg_type", end_type))
     fields = json_fields("msg_data", MESSAGE_FIELDS, root)
     return kept.select(
         "flight_id",

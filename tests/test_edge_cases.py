@@ -361,3 +361,33 @@ def test_merge_into_history_appends_fixed_rows(spark):
     stored = spark.table("flights_merge")
     assert stored.count() == 3
     assert {r["id"] for r in stored.where(F.col("fa_flight_id") == "new").collect()} == {ids["new"]}
+
+
+def test_project_count_and_filter(spark):
+    df = spark.createDataFrame([(1, "a", "StartOfFlight_json"), (2, "b", " StartOfFlight_json")],
+                               "k int, v string, t string")
+    assert columns.project(df, {"v": "value", "k": "key"}).columns == ["value", "key"]
+    assert columns.project(df, ["v"]).columns == ["v"]
+    assert changes.row_count(df).first()[0] == 2
+    assert [r["k"] for r in columns.filter_value(df, "t", "StartOfFlight_json").collect()] == [1]
+
+
+def test_views_and_like(spark):
+    from snapflow.sinks import tables
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    tables.create_view(spark, "edge_view", df)
+    tables.create_view(spark, "edge_view_sql", "SELECT k + 1 AS k FROM edge_view")
+    assert spark.table("edge_view_sql").first()[0] == 2
+    tables.save_table(df, "edge_like_src")
+    tables.create_table_like(spark, "edge_like", "edge_like_src")
+    assert spark.table("edge_like").count() == 0
+    assert spark.table("edge_like").columns == ["k", "v"]
+
+
+def test_escaped_text_layout(spark):
+    from snapflow.sinks.delimited import write_escaped_text
+    df = spark.createDataFrame([(1, "a|b\\c\nd\re"), (None, "")], "k int, v string")
+    path = tempfile.mkdtemp(prefix="snapflow-esc-") + "/out"
+    write_escaped_text(df, path, "|")
+    lines = sorted(r[0] for r in spark.read.text(path).collect())
+    assert lines == ["1|a\\|b\\\\c\\nd\\re", "\\N|"]
