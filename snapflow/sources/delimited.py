@@ -30,11 +30,17 @@ CTRL_A = "\x01"
 
 @dataclass(frozen=True)
 class DelimitedFormat:
-    """Options of the lossless delimited layout."""
+    """Options of the lossless delimited layout.
+
+    Values may hold newlines, so files are read with ``multiLine``, and such
+    files cannot be split between tasks.  Writers therefore cap the rows per
+    file (``max_rows_per_file``) so read parallelism grows with the data.
+    """
 
     sep: str = PIPE
     quote: str = '"'
     null_marker: str = NULL_MARKER
+    max_rows_per_file: int = 1_000_000
 
     def writer_options(self) -> dict[str, str]:
         return {
@@ -44,6 +50,7 @@ class DelimitedFormat:
             "header": "false", "lineSep": "\n",
             "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
             "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+            "maxRecordsPerFile": str(self.max_rows_per_file),
         }
 
     def reader_options(self) -> dict[str, str]:

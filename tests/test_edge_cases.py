@@ -391,3 +391,14 @@ def test_escaped_text_layout(spark):
     write_escaped_text(df, path, "|")
     lines = sorted(r[0] for r in spark.read.text(path).collect())
     assert lines == ["1|a\\|b\\\\c\\nd\\re", "\\N|"]
+
+
+def test_delimited_files_are_capped(spark):
+    from snapflow.sources.delimited import DelimitedFormat
+    df = spark.createDataFrame([(i, f"line {i}\nmore") for i in range(10)], "i int, s string")
+    fmt = DelimitedFormat(sep=PIPE, max_rows_per_file=3)
+    path = tempfile.mkdtemp(prefix="snapflow-cap-") + "/out"
+    write_delimited(df.coalesce(1), path, fmt=fmt)
+    parts = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(parts) == 4
+    assert rows(delimited_scan(spark, path, df.schema, fmt=fmt)) == rows(df)
