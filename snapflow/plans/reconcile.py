@@ -12,8 +12,9 @@ Each feed row is classified against the history:
 
 The time compared is the actual departure on both sides when the feed row
 has one (an empty string counts as having one), otherwise the scheduled
-departure on both sides.  The two cases are two joins of the same shape; the
-history is shuffled by key once and both joins read that exchange.
+departure on both sides.  Each history row is stacked once per kind of time
+and the kind joins the key, so one join and one shuffle of the history
+serve both cases.
 
 History is append-only, so merges add versions and are not idempotent: every
 stored version in the window matches again on a rerun.  Generated ids are
@@ -52,7 +53,6 @@ _T = "__snapflow_t_"
 _MATCHED = "__snapflow_t_matched"
 _KNOWN = "__snapflow_known"
 _FT = "__snapflow_feed_time"
-_TT = "__snapflow_target_time"
 
 # Fields of a start or end message, read under the payload's root object.
 MESSAGE_FIELDS = {
@@ -70,10 +70,35 @@ def _target_side(target: DataFrame) -> DataFrame:
                          F.lit(True).alias(_MATCHED))
 
 
-def _branches(feed: DataFrame):
+_KIND = "__snapflow_kind"
+_T_KIND = "__snapflow_t_kind"
+_T_TIME = "__snapflow_t_time"
+
+
+def _feed_side(feed: DataFrame) -> DataFrame:
+    """Tag each feed row with the time it is compared on and which kind it is."""
     has_actual = F.col("actual_departure_time").isNotNull()
-    yield feed.where(has_actual), "actual_departure_time"
-    yield feed.where(~has_actual), "scheduled_departure_time"
+    return (feed.withColumn(_KIND, F.when(has_actual, F.lit("A")).otherwise(F.lit("S")))
+            .withColumn(_FT, F.when(has_actual, epoch_seconds("actual_departure_time"))
+                        .otherwise(epoch_seconds("scheduled_departure_time"))))
+
+
+def _stacked_target(target: DataFrame) -> DataFrame:
+    """Each target row twice: once with its actual and once with its scheduled departure.
+
+    Joining on the kind as part of the key lets one join (and one shuffle of
+    the target) serve feed rows of both kinds.
+    """
+    t = _target_side(target)
+    times = F.explode(F.array(
+        F.struct(F.lit("A").alias("kind"),
+                 epoch_seconds(_T + "actual_departure_time").alias("time")),
+        F.struct(F.lit("S").alias("kind"),
+                 epoch_seconds(_T + "scheduled_departure_time").alias("time"))))
+    return (t.select("*", times.alias("__snapflow_stack"))
+            .select(*t.columns, F.col("__snapflow_stack.kind").alias(_T_KIND),
+                    F.col("__snapflow_stack.time").alias(_T_TIME))
+            .where(F.col(_T_TIME).isNotNull()))
 
 
 def _with_known_keys(feed: DataFrame, target: DataFrame, strict_keys: bool) -> DataFrame:
@@ -98,15 +123,14 @@ def classify_tolerance(feed: DataFrame, target: DataFrame, seconds: int = 3600,
     ``strict_keys``); NULL never matches.  A version matches when feed time
     minus target time is at most ``seconds`` (both ways with ``symmetric``).
     """
-    f = _with_known_keys(feed.select(*FEED_COLUMNS), target, strict_keys)
-    t = _target_side(target)
-    pieces = []
-    for branch, time_col in _branches(f):
-        pieces.append(tolerance_join(
-            branch, t, KEY_PARTS, [_T + p for p in KEY_PARTS],
-            epoch_seconds(time_col), epoch_seconds(_T + time_col), seconds,
-            symmetric=symmetric, strict_keys=strict_keys, how="left"))
-    joined = union_all(*pieces)
+    f = _feed_side(_with_known_keys(feed.select(*FEED_COLUMNS), target, strict_keys))
+    t = _stacked_target(target)
+    # The one-character kind leads the key, so it never changes which
+    # concatenated tail-and-flight keys are equal.
+    joined = tolerance_join(
+        f, t, [_KIND, *KEY_PARTS], [_T_KIND] + [_T + p for p in KEY_PARTS],
+        F.col(_FT), F.col(_T_TIME), seconds,
+        symmetric=symmetric, strict_keys=strict_keys, how="left")
     outcome = (F.when(F.col(_MATCHED).isNotNull(), F.lit(UPDATE))
                .when(F.col(_KNOWN), F.lit(UNMATCHED)).otherwise(F.lit(INSERT)))
     return joined.withColumn(OUTCOME, outcome)
@@ -117,22 +141,17 @@ def classify_exact(feed: DataFrame, target: DataFrame) -> DataFrame:
 
     Times are compared parsed, so unparsable text never matches.
     """
-    f = feed.select(*FEED_COLUMNS)
-    t = _target_side(target)
-    pieces = []
-    for branch, time_col in _branches(f):
-        b = branch.withColumn(_FT, epoch_seconds(time_col)).alias("f")
-        tb = (t.withColumn(_TT, epoch_seconds(_T + time_col))
-              .where(F.col(_TT).isNotNull() & F.col(_T + "tail_number").isNotNull()
-                     & F.col(_T + "flight_number").isNotNull())
-              .alias("t"))
-        cond = ((F.col("f.tail_number") == F.col(f"t.{_T}tail_number"))
-                & (F.col("f.flight_number") == F.col(f"t.{_T}flight_number"))
-                & (F.col(f"f.{_FT}") == F.col(f"t.{_TT}")))
-        pieces.append(b.join(tb, cond, "left").select(
-            *[F.col(f"f.`{c}`") for c in FEED_COLUMNS],
-            *[F.col(f"t.`{c}`") for c in t.columns]))
-    joined = union_all(*pieces)
+    f = _feed_side(feed.select(*FEED_COLUMNS)).alias("f")
+    t = (_stacked_target(target)
+         .where(F.col(_T + "tail_number").isNotNull() & F.col(_T + "flight_number").isNotNull())
+         .alias("t"))
+    cond = ((F.col(f"f.{_KIND}") == F.col(f"t.{_T_KIND}"))
+            & (F.col("f.tail_number") == F.col(f"t.{_T}tail_number"))
+            & (F.col("f.flight_number") == F.col(f"t.{_T}flight_number"))
+            & (F.col(f"f.{_FT}") == F.col(f"t.{_T_TIME}")))
+    joined = f.join(t, cond, "left").select(
+        *[F.col(f"f.`{c}`") for c in FEED_COLUMNS],
+        *[F.col(f"t.`{c}`") for c in _target_side(target).columns])
     outcome = F.when(F.col(_MATCHED).isNotNull(), F.lit(UPDATE)).otherwise(F.lit(INSERT))
     return joined.withColumn(OUTCOME, outcome)
 
