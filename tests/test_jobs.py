@@ -93,3 +93,19 @@ def test_initial_export_round_trip(spark):
     got = out.collect()
     assert len(got) == 6 and len({r["sequence"] for r in got}) == 6
     assert sorted((r["k"], r["v"]) for r in got if r["v"]) == [(2, "x|\"\n\\N")] * 2
+
+
+def test_sharded_jdbc_scan(spark):
+    from snapflow.sources.jdbc import sharded_scan
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    shard_a = spark.createDataFrame([(1, "a"), (None, "n"), (50, "x")], "ID int, V string")
+    shard_b = spark.createDataFrame([(1, "other"), (1, "other")], "ID int, V string")
+    urls = []
+    for df in (shard_a, shard_b):
+        url = f"jdbc:derby:memory:{_name('shard')};create=true"
+        df.write.format("jdbc").options(url=url, dbtable="T", **driver).mode("overwrite").save()
+        urls.append(url)
+    out = sharded_scan(spark, urls, "T", driver, partition_column="ID", lower_bound=2,
+                       upper_bound=10, num_partitions=3)
+    assert out.rdd.getNumPartitions() == 6
+    assert rows_of(out) == rows_of(shard_a.union(shard_b))
