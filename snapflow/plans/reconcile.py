@@ -71,6 +71,7 @@ def _target_side(target: DataFrame) -> DataFrame:
 
 
 _KIND = "__snapflow_kind"
+_HIT = "__snapflow_hit"
 _T_KIND = "__snapflow_t_kind"
 _T_TIME = "__snapflow_t_time"
 
@@ -115,43 +116,118 @@ def _with_known_keys(feed: DataFrame, target: DataFrame, strict_keys: bool) -> D
         F.coalesce(F.col(f"k.{_KNOWN}"), F.lit(False)).alias(_KNOWN))
 
 
+def _any_match(f: DataFrame, t: DataFrame, seconds: int, symmetric: bool,
+               strict_keys: bool) -> DataFrame:
+    """Flag each feed row that matches at least one stacked target row.
+
+    Existence is decided from a summary of the target with one row per key
+    (collapsed before the shuffle, so a key holding a large share of the
+    target costs one row per map task):
+
+    * one-sided, feed time minus target time <= ``seconds``: the latest
+      target time per key must be at least feed time - ``seconds``;
+    * symmetric: with buckets of ``seconds`` width, any target time in the
+      feed time's own bucket matches, the latest time in the bucket below
+      must reach feed time - ``seconds``, and the earliest time in the
+      bucket above must not pass feed time + ``seconds``.
+
+    Each summary join adds columns to a feed row and never copies it, so no
+    row id is needed to tell repeated feed rows apart.
+    """
+    fk_df, fk = key_columns(f, [_KIND, *KEY_PARTS], strict_keys, "__snapflow_mk")
+    tk_df, tk = key_columns(t, [_T_KIND] + [_T + p for p in KEY_PARTS], strict_keys,
+                            "__snapflow_sk")
+    tk_df = tk_df.where(reduce(and_, [F.col(k).isNotNull() for k in tk]))
+    width = max(int(seconds), 1)
+    if not symmetric:
+        summary = tk_df.groupBy(*tk).agg(F.max(_T_TIME).alias("__snapflow_latest"))
+        joined = _left_summary(fk_df, fk, summary, tk, [])
+        hit = F.col("__snapflow_latest") >= F.col(_FT) - seconds
+    else:
+        bucket = "__snapflow_bucket"
+        summary = (tk_df.withColumn(bucket, F.floor(F.col(_T_TIME) / width))
+                   .groupBy(*tk, bucket)
+                   .agg(F.min(_T_TIME).alias("__snapflow_earliest"),
+                        F.max(_T_TIME).alias("__snapflow_latest")))
+        joined = fk_df.withColumn(bucket, F.floor(F.col(_FT) / width))
+        for offset, name in ((0, "same"), (-1, "below"), (1, "above")):
+            part = summary.select(
+                *tk, (F.col(bucket) - offset).alias(bucket),
+                F.col("__snapflow_earliest").alias(f"__snapflow_{name}_earliest"),
+                F.col("__snapflow_latest").alias(f"__snapflow_{name}_latest"))
+            joined = _left_summary(joined, fk, part, tk, [bucket])
+        hits = [F.col("__snapflow_same_latest").isNotNull(),
+                F.col("__snapflow_below_latest") >= F.col(_FT) - seconds,
+                F.col("__snapflow_above_earliest") <= F.col(_FT) + seconds]
+        hit = hits[0] | hits[1] | hits[2]
+    return joined.select(*f.columns, F.coalesce(hit, F.lit(False)).alias(_HIT))
+
+
+def _left_summary(left: DataFrame, left_keys: list[str], summary: DataFrame,
+                  summary_keys: list[str], shared: list[str]) -> DataFrame:
+    """Left join ``summary`` (unique on its keys) onto ``left`` without copying rows."""
+    l, r = left.alias("l"), summary.alias("r")
+    cond = reduce(and_, [F.col(f"l.{a}") == F.col(f"r.{b}") for a, b in zip(left_keys, summary_keys)]
+                  + [F.col(f"l.{c}") == F.col(f"r.{c}") for c in shared])
+    extra = [c for c in summary.columns if c not in summary_keys and c not in shared]
+    return l.join(r, cond, "left").select("l.*", *[F.col(f"r.{c}") for c in extra])
+
+
+def _with_unpaired(flagged: DataFrame, pairs: DataFrame, target_columns: list[str]) -> DataFrame:
+    """The pairs, plus each feed row without a match, its target columns NULL."""
+    feed_columns = [c for c in flagged.columns if c != _HIT]
+    nulls = [F.lit(None).cast(dtype).alias(name)
+             for name, dtype in pairs.select(*target_columns).dtypes]
+    alone = flagged.where(~F.col(_HIT)).select(*feed_columns, *nulls)
+    return pairs.select(*feed_columns, *target_columns).unionByName(alone)
+
+
 def classify_tolerance(feed: DataFrame, target: DataFrame, seconds: int = 3600,
                        symmetric: bool = False, strict_keys: bool = False) -> DataFrame:
-    """Feed rows left-joined to the target versions they match, with an outcome.
+    """Each feed row with every target version it matches, or alone, with an outcome.
 
     Key: trimmed tail and flight number, concatenated (or part by part with
     ``strict_keys``); NULL never matches.  A version matches when feed time
     minus target time is at most ``seconds`` (both ways with ``symmetric``).
+    Pairs come from an inner join, which adaptive execution can split on
+    either side when one key holds a large share of the rows.
     """
     f = _feed_side(_with_known_keys(feed.select(*FEED_COLUMNS), target, strict_keys))
     t = _stacked_target(target)
     # The one-character kind leads the key, so it never changes which
     # concatenated tail-and-flight keys are equal.
-    joined = tolerance_join(
+    pairs = tolerance_join(
         f, t, [_KIND, *KEY_PARTS], [_T_KIND] + [_T + p for p in KEY_PARTS],
         F.col(_FT), F.col(_T_TIME), seconds,
-        symmetric=symmetric, strict_keys=strict_keys, how="left")
+        symmetric=symmetric, strict_keys=strict_keys, how="inner")
+    flagged = _any_match(f, t, seconds, symmetric, strict_keys)
+    joined = _with_unpaired(flagged, pairs, _target_side(target).columns)
     outcome = (F.when(F.col(_MATCHED).isNotNull(), F.lit(UPDATE))
                .when(F.col(_KNOWN), F.lit(UNMATCHED)).otherwise(F.lit(INSERT)))
     return joined.withColumn(OUTCOME, outcome)
 
 
 def classify_exact(feed: DataFrame, target: DataFrame) -> DataFrame:
-    """Feed rows left-joined to target versions with equal untrimmed tail, flight and time.
+    """Each feed row with every target version of equal untrimmed tail, flight and time.
 
-    Times are compared parsed, so unparsable text never matches.
+    Times are compared parsed, so unparsable text never matches.  Whether a
+    feed row has any match is read from the target's distinct
+    (kind, tail, flight, time) values.
     """
-    f = _feed_side(feed.select(*FEED_COLUMNS)).alias("f")
+    f = _feed_side(feed.select(*FEED_COLUMNS))
     t = (_stacked_target(target)
-         .where(F.col(_T + "tail_number").isNotNull() & F.col(_T + "flight_number").isNotNull())
-         .alias("t"))
-    cond = ((F.col(f"f.{_KIND}") == F.col(f"t.{_T_KIND}"))
-            & (F.col("f.tail_number") == F.col(f"t.{_T}tail_number"))
-            & (F.col("f.flight_number") == F.col(f"t.{_T}flight_number"))
-            & (F.col(f"f.{_FT}") == F.col(f"t.{_T_TIME}")))
-    joined = f.join(t, cond, "left").select(
-        *[F.col(f"f.`{c}`") for c in FEED_COLUMNS],
-        *[F.col(f"t.`{c}`") for c in _target_side(target).columns])
+         .where(F.col(_T + "tail_number").isNotNull() & F.col(_T + "flight_number").isNotNull()))
+    exact_keys = [_T_KIND, _T + "tail_number", _T + "flight_number", _T_TIME]
+    feed_keys = [_KIND, "tail_number", "flight_number", _FT]
+    fa, ta = f.alias("f"), t.alias("t")
+    cond = reduce(and_, [F.col(f"f.{a}") == F.col(f"t.{b}") for a, b in zip(feed_keys, exact_keys)])
+    target_columns = _target_side(target).columns
+    pairs = fa.join(ta, cond, "inner").select(
+        *[F.col(f"f.`{c}`") for c in f.columns], *[F.col(f"t.`{c}`") for c in target_columns])
+    present = t.select(*exact_keys).distinct().withColumn(_HIT, F.lit(True))
+    flagged = _left_summary(f, feed_keys, present, exact_keys, [])
+    flagged = flagged.withColumn(_HIT, F.coalesce(F.col(_HIT), F.lit(False)))
+    joined = _with_unpaired(flagged, pairs, target_columns)
     outcome = F.when(F.col(_MATCHED).isNotNull(), F.lit(UPDATE)).otherwise(F.lit(INSERT))
     return joined.withColumn(OUTCOME, outcome)
 
