@@ -402,3 +402,24 @@ def test_delimited_files_are_capped(spark):
     parts = [f for f in os.listdir(path) if f.startswith("part-")]
     assert len(parts) == 4
     assert rows(delimited_scan(spark, path, df.schema, fmt=fmt)) == rows(df)
+
+
+def test_reconcile_with_logs_enriches_window_and_merged_rows(spark):
+    root = tempfile.mkdtemp(prefix="snapflow-recon-")
+    hist = spark.createDataFrame([_flight("h1", "N1", "1", "2024-01-01 10:00:00")], FLIGHT)
+    hist.write.parquet(f"{root}/hist")
+    spark.sql(f"CREATE TABLE flights_recon USING parquet LOCATION '{root}/hist'")
+    feed = spark.createDataFrame([_feed("upd", "N1", "1", "2024-01-01 10:30:00")], FEED12)
+    msgs = spark.createDataFrame([
+        ("L9", "StartOfFlight_json", _msg("N1", '"1"', "KA", "KB", "2024-01-01 10:05:00")),
+        ("E9", "EndOfFlight_json", _msg(" N1", 1, "KA", "KB", "2024-01-01 11:00:00")),
+    ], MSG)
+    out = reconcile.reconcile_with_logs(spark, feed, msgs, "flights_recon", f"{root}/stage")
+    got = sorted((r["outcome"], r["id"], r["log_flight_id"], r["actual_departure_time"],
+                  r["actual_arrival_time"]) for r in out.collect())
+    assert got == [
+        ("enriched", "h1", "L9", "2024-01-01 10:05:00", "2024-01-01 11:00:00"),
+        ("enriched", "h1", "L9", "2024-01-01 10:05:00", "2024-01-01 11:00:00"),
+        ("update", "h1", "L", "2024-01-01 10:30:00", "2024-01-01 11:05:00"),
+    ]
+    assert spark.table("flights_recon").count() == 4
