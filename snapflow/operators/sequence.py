@@ -64,13 +64,16 @@ def assign_sequence(df: DataFrame, column: str = SEQUENCE_COLUMN,
 def assign_dense_sequence(df: DataFrame, order_by: Sequence[str] | None = None,
                           column: str = SEQUENCE_COLUMN, start: Column | int = 0,
                           num_partitions: int | None = None,
-                          chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                          chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                          distinct_rows: bool = False) -> DataFrame:
     """Append ``column`` = ``start`` + the row's 0-based rank.
 
     Rows are ranked ascending by ``order_by`` (default: every column in
     order), NULLs first, text by code point; remaining columns break ties so
     distinct rows are totally ordered.  Identical rows take consecutive
-    numbers.  Every row is kept, repeats included.
+    numbers.  Every row is kept, repeats included.  ``distinct_rows`` tells
+    that no row repeats (a set difference, say), which skips the shuffle that
+    collapses copies.
     """
     spark = df.sparkSession
     cols = df.columns
@@ -79,13 +82,18 @@ def assign_dense_sequence(df: DataFrame, order_by: Sequence[str] | None = None,
     sort_exprs = [F.col(f"`{c}`").asc_nulls_first() for c in keys]
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    counted = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias(_COPIES))
-    chunked = (counted
-               .withColumn(_CHUNK, F.explode(F.sequence(
-                   F.lit(0).cast("bigint"),
-                   F.floor((F.col(_COPIES) - 1) / chunk_rows).cast("bigint"))))
-               .withColumn(_CHUNK_LEN, F.least(F.lit(chunk_rows).cast("bigint"),
-                                                F.col(_COPIES) - F.col(_CHUNK) * chunk_rows)))
+    if distinct_rows:
+        chunked = df.select("*", F.lit(0).cast("bigint").alias(_CHUNK),
+                            F.lit(1).cast("bigint").alias(_CHUNK_LEN))
+    else:
+        counted = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(
+            F.count(F.lit(1)).alias(_COPIES))
+        chunked = (counted
+                   .withColumn(_CHUNK, F.explode(F.sequence(
+                       F.lit(0).cast("bigint"),
+                       F.floor((F.col(_COPIES) - 1) / chunk_rows).cast("bigint"))))
+                   .withColumn(_CHUNK_LEN, F.least(F.lit(chunk_rows).cast("bigint"),
+                                                    F.col(_COPIES) - F.col(_CHUNK) * chunk_rows)))
     ranged = chunked.repartitionByRange(parts, *sort_exprs, F.col(_CHUNK))
     ordered = ranged.sortWithinPartitions(*sort_exprs, F.col(_CHUNK))
     # Copies are expanded after the shuffle; Generate keeps the sorted order,
@@ -112,7 +120,7 @@ def assign_dense_sequence(df: DataFrame, order_by: Sequence[str] | None = None,
 
 def continue_sequence(stored: DataFrame, delta: DataFrame,
                       order_by: Sequence[str] | None = None, dense: bool = False,
-                      column: str = SEQUENCE_COLUMN) -> DataFrame:
+                      column: str = SEQUENCE_COLUMN, distinct_rows: bool = False) -> DataFrame:
     """Number ``delta`` after the largest sequence in ``stored``; return only the delta.
 
     Numbers start at the stored maximum + 1 (0 when nothing is stored).  With
@@ -121,5 +129,6 @@ def continue_sequence(stored: DataFrame, delta: DataFrame,
     """
     start = next_sequence_start(stored, column)
     if dense or order_by:
-        return assign_dense_sequence(delta, order_by, column=column, start=start)
+        return assign_dense_sequence(delta, order_by, column=column, start=start,
+                                     distinct_rows=distinct_rows)
     return assign_sequence(delta, column=column, start=start)

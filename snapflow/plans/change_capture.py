@@ -75,7 +75,7 @@ def numbered_delta(sources: Sequence[DataFrame], stored: DataFrame,
     if dense and not order_by:
         order_by = delta.columns
     return continue_sequence(stored, delta, order_by=order_by, dense=dense,
-                             column=stored.columns[-1])
+                             column=stored.columns[-1], distinct_rows=True)
 
 
 def incremental_load(spark: SparkSession, sources: Sequence[DataFrame], history_table: str,

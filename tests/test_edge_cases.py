@@ -423,3 +423,9 @@ def test_reconcile_with_logs_enriches_window_and_merged_rows(spark):
         ("update", "h1", "L", "2024-01-01 10:30:00", "2024-01-01 11:05:00"),
     ]
     assert spark.table("flights_recon").count() == 4
+
+
+def test_dense_sequence_of_distinct_rows(spark):
+    df = spark.createDataFrame([(3, "c"), (1, None), (2, "b")], "k int, v string")
+    out = sequence.assign_dense_sequence(df, start=10, num_partitions=2, distinct_rows=True)
+    assert sorted(tuple(r) for r in out.collect()) == [(1, None, 10), (2, "b", 11), (3, "c", 12)]
