@@ -16,6 +16,15 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def write_orc(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write ORC files; append adds files and removes none."""
-    df.write.mode(mode).orc(path)
+def write_orc(df: DataFrame, path: str | None = None, mode: str = "append",
+              table: str | None = None) -> None:
+    """Write ORC files to ``path`` or save an ORC catalog ``table``.
+
+    Append adds files and removes none.
+    """
+    if (path is None) == (table is None):
+        raise ValueError("give exactly one of path and table")
+    if table is not None:
+        df.write.mode(mode).format("orc").saveAsTable(table)
+    else:
+        df.write.mode(mode).orc(path)

@@ -429,3 +429,24 @@ def test_dense_sequence_of_distinct_rows(spark):
     df = spark.createDataFrame([(3, "c"), (1, None), (2, "b")], "k int, v string")
     out = sequence.assign_dense_sequence(df, start=10, num_partitions=2, distinct_rows=True)
     assert sorted(tuple(r) for r in out.collect()) == [(1, None, 10), (2, "b", 11), (3, "c", 12)]
+
+
+def test_tolerance_left_keeps_unmatched(spark):
+    from snapflow.functions.times import epoch_seconds
+    f = spark.createDataFrame([("a", "N1", "1", "2024-01-01 12:00:00"), ("b", "N9", "1", None)], FEED)
+    h = spark.createDataFrame([("h", "N1", "1", "2024-01-01 11:30:00")], HIST)
+    out = matching.tolerance_join(f, h, ["tail_number", "flight_number"], ["h_tail", "h_flight"],
+                                  epoch_seconds("t"), epoch_seconds("h_t"), 3600, how="left")
+    assert sorted((r["fa_flight_id"], r["id"]) for r in out.collect()) == [("a", "h"), ("b", None)]
+
+
+def test_merges_are_not_idempotent(spark):
+    root = tempfile.mkdtemp(prefix="snapflow-rerun-")
+    spark.createDataFrame([_flight("h1", "N1", "1", "2024-01-01 10:00:00")], FLIGHT) \
+        .write.parquet(f"{root}/hist")
+    spark.sql(f"CREATE TABLE flights_rerun USING parquet LOCATION '{root}/hist'")
+    feed = spark.createDataFrame([_feed("upd", "N1", "1", "2024-01-01 10:30:00")], FEED12)
+    first = reconcile.merge_into_history(spark, feed, "flights_rerun", f"{root}/r1")
+    second = reconcile.merge_into_history(spark, feed, "flights_rerun", f"{root}/r2")
+    assert first.count() == 1 and second.count() == 2
+    assert spark.table("flights_rerun").count() == 4

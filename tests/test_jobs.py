@@ -109,3 +109,33 @@ def test_sharded_jdbc_scan(spark):
                        upper_bound=10, num_partitions=3)
     assert out.rdd.getNumPartitions() == 6
     assert rows_of(out) == rows_of(shard_a.union(shard_b))
+
+
+def test_incremental_load_from_jdbc_shards(spark):
+    from snapflow.sinks.files import write_orc
+    from snapflow.sources.jdbc import sharded_scan
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows_a = [(1, "a", 3), (2, None, None)]
+    rows_b = [(2, None, None), (4, "d\\N", 7)]
+    urls = []
+    for rows in (rows_a, rows_b):
+        url = f"jdbc:derby:memory:{_name('src')};create=true"
+        spark.createDataFrame(rows, "ID int, V string, Q int").write.format("jdbc") \
+            .options(url=url, dbtable="ADJ", **driver).mode("overwrite").save()
+        urls.append(url)
+    shards = sharded_scan(spark, urls, "ADJ", driver, partition_column="ID", lower_bound=1,
+                          upper_bound=4, num_partitions=2)
+    location = tempfile.mkdtemp(prefix="snapflow-jdbc-")
+    name = _name("hist_jdbc")
+    spark.createDataFrame([(1, "a", 3, 10)], "ID int, V string, Q bigint, sequence bigint") \
+        .write.parquet(location + "/data")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}/data'")
+    out = change_capture.incremental_load(spark, [shards], name, location + "/stage", dense=True)
+    assert sorted(tuple(r) for r in out.collect()) == sorted(
+        [(2, None, None, 11), (4, "d\\N", 7, 12)], key=repr)
+    orc_table = _name("orc")
+    write_orc(out, table=orc_table)
+    write_orc(out, table=orc_table)
+    assert spark.table(orc_table).count() == 4
+    with pytest.raises(ValueError):
+        write_orc(out)
