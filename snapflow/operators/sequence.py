@@ -11,9 +11,11 @@ Two kinds of numbering:
   rows, and a per-partition offset (one row per partition, so its size is
   bounded by the partition count) is broadcast back.
 
-Identical rows are first collapsed into one row with a copy count, and a
-group with more than ``chunk_rows`` copies is cut into chunks before the
-range shuffle, so one heavily repeated row cannot land in a single task.
+Identical rows are first collapsed into one row with a copy count; a group
+with more than ``chunk_rows`` copies is cut into chunks that are spread
+over tasks before they are expanded, and the range shuffle orders copies by
+(row, chunk, copy), so one heavily repeated row is split evenly instead of
+landing in a single task.
 """
 
 from __future__ import annotations
@@ -24,12 +26,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapflow.layouts import SEQUENCE_COLUMN
+from snapflow.session import checkpoint_root
 
 DEFAULT_CHUNK_ROWS = 1 << 20
 
 _COPIES = "__snapflow_copies"
 _CHUNK = "__snapflow_chunk"
 _CHUNK_LEN = "__snapflow_chunk_len"
+_COPY = "__snapflow_copy"
 _PART = "__snapflow_part"
 _ROWID = "__snapflow_rowid"
 _OFFSET = "__snapflow_offset"
@@ -83,9 +87,14 @@ def assign_dense_sequence(df: DataFrame, order_by: Sequence[str] | None = None,
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     if distinct_rows:
-        chunked = df.select("*", F.lit(0).cast("bigint").alias(_CHUNK),
-                            F.lit(1).cast("bigint").alias(_CHUNK_LEN))
+        keyed = df.select("*", F.lit(0).cast("bigint").alias(_CHUNK),
+                          F.lit(0).cast("bigint").alias(_COPY))
     else:
+        # Collapse copies before the shuffle, cut each group into chunks of
+        # at most ``chunk_rows`` copies, spread the chunks over tasks by hash,
+        # and expand them there.  Every copy then has a deterministic identity
+        # (row, chunk, copy), so the range shuffle below balances real rows
+        # and a retried task reproduces exactly the same rows.
         counted = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(
             F.count(F.lit(1)).alias(_COPIES))
         chunked = (counted
@@ -94,12 +103,17 @@ def assign_dense_sequence(df: DataFrame, order_by: Sequence[str] | None = None,
                        F.floor((F.col(_COPIES) - 1) / chunk_rows).cast("bigint"))))
                    .withColumn(_CHUNK_LEN, F.least(F.lit(chunk_rows).cast("bigint"),
                                                     F.col(_COPIES) - F.col(_CHUNK) * chunk_rows)))
-    ranged = chunked.repartitionByRange(parts, *sort_exprs, F.col(_CHUNK))
-    ordered = ranged.sortWithinPartitions(*sort_exprs, F.col(_CHUNK))
-    # Copies are expanded after the shuffle; Generate keeps the sorted order,
-    # so the row id inside each partition is the row's local rank.
-    expanded = ordered.withColumn("__snapflow_copy",
-                                  F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(_CHUNK_LEN))))
+        spread = chunked.repartition(parts, *[F.col(f"`{c}`") for c in cols], F.col(_CHUNK))
+        keyed = spread.select(
+            *[F.col(f"`{c}`") for c in cols], _CHUNK,
+            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(_CHUNK_LEN) - 1)).alias(_COPY))
+    ranged = keyed.repartitionByRange(parts, *sort_exprs, F.col(_CHUNK), F.col(_COPY))
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        # Both branches below must see one and the same range shuffle; without
+        # exchange reuse, fix it in the shared checkpoint folder instead.
+        checkpoint_root(spark)
+        ranged = ranged.checkpoint(eager=True)
+    expanded = ranged.sortWithinPartitions(*sort_exprs, F.col(_CHUNK), F.col(_COPY))
     indexed = expanded.select(
         *[F.col(f"`{c}`") for c in cols],
         F.spark_partition_id().alias(_PART),
@@ -107,9 +121,9 @@ def assign_dense_sequence(df: DataFrame, order_by: Sequence[str] | None = None,
     )
     local = F.col(_ROWID) - F.shiftleft(F.col(_PART).cast("bigint"), 33)
     # Partition sizes read the same range shuffle (Spark reuses the exchange)
-    # and need neither the sort nor the expanded copies.
+    # without sorting it.
     sizes = (ranged.groupBy(F.spark_partition_id().alias(_PART))
-             .agg(F.sum(_CHUNK_LEN).alias(_SIZE)))
+             .agg(F.count(F.lit(1)).alias(_SIZE)))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     # One row per range partition: the broadcast is bounded by ``parts``.
     offsets = sizes.select(_PART, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFFSET))

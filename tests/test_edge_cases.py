@@ -450,3 +450,24 @@ def test_merges_are_not_idempotent(spark):
     second = reconcile.merge_into_history(spark, feed, "flights_rerun", f"{root}/r2")
     assert first.count() == 1 and second.count() == 2
     assert spark.table("flights_rerun").count() == 4
+
+
+def test_dense_sequence_spreads_a_hot_row(spark):
+    df = spark.createDataFrame([(7, "hot")] * 3000 + [(i, "x") for i in range(30)], "k int, v string")
+    out = sequence.assign_dense_sequence(df, num_partitions=10, chunk_rows=100)
+    per_part = [r[1] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_part) == 3030
+    assert max(per_part) <= 3030 // 10 + 200
+    seqs = sorted(r[0] for r in out.select("sequence").collect())
+    assert seqs == list(range(3030))
+
+
+def test_dense_sequence_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.createDataFrame([(2, "b"), (1, "a"), (1, "a"), (3, None)], "k int, v string")
+        out = sequence.assign_dense_sequence(df, num_partitions=3, chunk_rows=1)
+        got = sorted((tuple(r) for r in out.collect()), key=lambda r: r[2])
+        assert got == [(1, "a", 0), (1, "a", 1), (2, "b", 2), (3, None, 3)]
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
