@@ -14,7 +14,9 @@ The time compared is the actual departure on both sides when the feed row
 has one (an empty string counts as having one), otherwise the scheduled
 departure on both sides.  Each history row is stacked once per kind of time
 and the kind joins the key, so one join and one shuffle of the history
-serve both cases.
+serve both cases.  Pairs come from inner joins, which adaptive execution can
+split when one key holds much of the data; whether a feed row matched at
+all is read from a per-key summary of the history.
 
 History is append-only, so merges add versions and are not idempotent: every
 stored version in the window matches again on a rerun.  Generated ids are
@@ -53,6 +55,10 @@ _T = "__snapflow_t_"
 _MATCHED = "__snapflow_t_matched"
 _KNOWN = "__snapflow_known"
 _FT = "__snapflow_feed_time"
+_KIND = "__snapflow_kind"
+_HIT = "__snapflow_hit"
+_T_KIND = "__snapflow_t_kind"
+_T_TIME = "__snapflow_t_time"
 
 # Fields of a start or end message, read under the payload's root object.
 MESSAGE_FIELDS = {
@@ -70,12 +76,6 @@ def _target_side(target: DataFrame) -> DataFrame:
                          F.lit(True).alias(_MATCHED))
 
 
-_KIND = "__snapflow_kind"
-_HIT = "__snapflow_hit"
-_T_KIND = "__snapflow_t_kind"
-_T_TIME = "__snapflow_t_time"
-
-
 def _feed_side(feed: DataFrame) -> DataFrame:
     """Tag each feed row with the time it is compared on and which kind it is."""
     has_actual = F.col("actual_departure_time").isNotNull()
