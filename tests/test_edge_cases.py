@@ -206,6 +206,7 @@ def test_null_key_is_new(spark):
 MSG = "flight_id string, msg_type string, msg_data string"
 
 
+# Message payloads below are made up for the tests.
 def _msg(tail, flight, org, dst, when):
     return ('{"start_of_flight":{"tail_number":"%s","flight_number":%s,"origination":{"icao":"%s"},'
             '"destination":{"icao":"%s"},"date_time":"%s"}}' % (tail, flight, org, dst, when))
@@ -224,6 +225,7 @@ def test_pairs_need_all_four_fields(spark):
 
 
 def test_json_fields_never_fail(spark):
+    # Deliberately broken and empty payloads, made up for the test.
     df = spark.createDataFrame([("{bad",), ('{"start_of_flight":{}}',),
                                 ('{"start_of_flight":{"tail_number":null}}',), ("",), (None,)], "j string")
     out = extract_json_fields(df, "j", {"tail": "tail_number"}, root="start_of_flight")
@@ -237,6 +239,7 @@ def test_fill_ids(spark):
     assert all(UUID.match(v) for v in got[1:])
 
 
+# Made-up values holding every character the delimited layout must survive.
 NASTY = [None, "", " ", "  pad  ", "\\N", "\\", "a\\", "\\\\N", "x|y", "x\x01y", 'q"uote', '"',
          '""', "l1\nl2", "c\rr", "crlf\r\n", "\r", "\n", "\t tab", "ünï©ødé 中文", "a,b", "#c"]
 
