@@ -102,65 +102,72 @@ def _stacked_target(target: DataFrame) -> DataFrame:
             .where(F.col(_T_TIME).isNotNull()))
 
 
-def _with_known_keys(feed: DataFrame, target: DataFrame, strict_keys: bool) -> DataFrame:
-    """Flag feed rows whose key occurs anywhere in the target (times ignored)."""
-    f, fk = key_columns(feed, KEY_PARTS, strict_keys, "__snapflow_fk")
-    t, tk = key_columns(target.select(*KEY_PARTS), KEY_PARTS, strict_keys, "__snapflow_tk")
-    # Distinct keys, collapsed before the shuffle, so the join adds no rows.
-    known = (t.select(*tk).where(reduce(and_, [F.col(k).isNotNull() for k in tk])).distinct()
-             .withColumn(_KNOWN, F.lit(True)).alias("k"))
-    f = f.alias("f")
-    cond = reduce(and_, [F.col(f"f.{a}") == F.col(f"k.{b}") for a, b in zip(fk, tk)])
-    return f.join(known, cond, "left").select(
-        *[F.col(f"f.`{c}`") for c in feed.columns],
-        F.coalesce(F.col(f"k.{_KNOWN}"), F.lit(False)).alias(_KNOWN))
-
-
-def _any_match(f: DataFrame, t: DataFrame, seconds: int, symmetric: bool,
+def _flag_feed(f: DataFrame, target: DataFrame, seconds: int, symmetric: bool,
                strict_keys: bool) -> DataFrame:
-    """Flag each feed row that matches at least one stacked target row.
-
-    Existence is decided from a summary of the target with one row per key
-    (collapsed before the shuffle, so a key holding a large share of the
-    target costs one row per map task):
-
-    * one-sided, feed time minus target time <= ``seconds``: the latest
-      target time per key must be at least feed time - ``seconds``;
-    * symmetric: with buckets of ``seconds`` width, any target time in the
-      feed time's own bucket matches, the latest time in the bucket below
-      must reach feed time - ``seconds``, and the earliest time in the
-      bucket above must not pass feed time + ``seconds``.
+    """Flag each feed row: is its key known, and does any target version match it?
+
+    Both flags come from a summary of the target with one row per key and
+    kind of time (and hour bucket for the symmetric rule), built by partial
+    aggregation, so a key holding a large share of the target costs one row
+    per map task.  For the one-sided rule that one aggregate gives both
+    flags; the symmetric rule adds one over distinct keys:
+
+    * known: the key appears in the summary at all (times ignored);
+    * one-sided match, feed time minus target time <= ``seconds``: the
+      latest target time of the key and kind is at least feed time -
+      ``seconds``;
+    * symmetric match: with buckets of ``seconds`` width, any target time in
+      the feed time's own bucket matches, the latest time in the bucket below
+      must reach feed time - ``seconds``, and the earliest time in the bucket
+      above must not pass feed time + ``seconds``.
 
     Each summary join adds columns to a feed row and never copies it, so no
     row id is needed to tell repeated feed rows apart.
     """
-    fk_df, fk = key_columns(f, [_KIND, *KEY_PARTS], strict_keys, "__snapflow_mk")
-    tk_df, tk = key_columns(t, [_T_KIND] + [_T + p for p in KEY_PARTS], strict_keys,
-                            "__snapflow_sk")
-    tk_df = tk_df.where(reduce(and_, [F.col(k).isNotNull() for k in tk]))
+    fk_df, fk = key_columns(f, KEY_PARTS, strict_keys, "__snapflow_fk")
+    t, tk = key_columns(target.select(*KEY_PARTS, "actual_departure_time",
+                                      "scheduled_departure_time"),
+                        KEY_PARTS, strict_keys, "__snapflow_tk")
+    stacked = (t.where(reduce(and_, [F.col(k).isNotNull() for k in tk]))
+               .select(*tk, F.explode(F.array(
+                   F.struct(F.lit("A").alias("kind"),
+                            epoch_seconds("actual_departure_time").alias("time")),
+                   F.struct(F.lit("S").alias("kind"),
+                            epoch_seconds("scheduled_departure_time").alias("time")))).alias("s"))
+               .select(*tk, F.col("s.kind").alias(_KIND), F.col("s.time").alias(_T_TIME)))
     width = max(int(seconds), 1)
-    if not symmetric:
-        summary = tk_df.groupBy(*tk).agg(F.max(_T_TIME).alias("__snapflow_latest"))
-        joined = _left_summary(fk_df, fk, summary, tk, [])
-        hit = F.col("__snapflow_latest") >= F.col(_FT) - seconds
-    else:
-        bucket = "__snapflow_bucket"
-        summary = (tk_df.withColumn(bucket, F.floor(F.col(_T_TIME) / width))
-                   .groupBy(*tk, bucket)
+    bucket = "__snapflow_bucket"
+    if symmetric:
+        summary = (stacked.withColumn(bucket, F.floor(F.col(_T_TIME) / width))
+                   .groupBy(*tk, _KIND, bucket)
                    .agg(F.min(_T_TIME).alias("__snapflow_earliest"),
                         F.max(_T_TIME).alias("__snapflow_latest")))
-        joined = fk_df.withColumn(bucket, F.floor(F.col(_FT) / width))
+    else:
+        # Every stored row gives a summary row for both kinds, even when its
+        # times are NULL, so finding the (key, kind) row also says the key is
+        # known: one aggregate serves both flags.
+        summary = stacked.groupBy(*tk, _KIND).agg(
+            F.max(_T_TIME).alias("__snapflow_latest"),
+            F.count(F.lit(1)).alias("__snapflow_rows"))
+    if symmetric:
+        known = summary.select(*tk).distinct().withColumn(_KNOWN, F.lit(True))
+        joined = _left_summary(fk_df, fk, known, tk, [])
+        joined = joined.withColumn(bucket, F.floor(F.col(_FT) / width))
         for offset, name in ((0, "same"), (-1, "below"), (1, "above")):
             part = summary.select(
-                *tk, (F.col(bucket) - offset).alias(bucket),
+                *tk, _KIND, (F.col(bucket) - offset).alias(bucket),
                 F.col("__snapflow_earliest").alias(f"__snapflow_{name}_earliest"),
                 F.col("__snapflow_latest").alias(f"__snapflow_{name}_latest"))
-            joined = _left_summary(joined, fk, part, tk, [bucket])
-        hits = [F.col("__snapflow_same_latest").isNotNull(),
-                F.col("__snapflow_below_latest") >= F.col(_FT) - seconds,
-                F.col("__snapflow_above_earliest") <= F.col(_FT) + seconds]
-        hit = hits[0] | hits[1] | hits[2]
-    return joined.select(*f.columns, F.coalesce(hit, F.lit(False)).alias(_HIT))
+            joined = _left_summary(joined, fk, part, tk, [_KIND, bucket])
+        hit = (F.col("__snapflow_same_latest").isNotNull()
+               | (F.col("__snapflow_below_latest") >= F.col(_FT) - seconds)
+               | (F.col("__snapflow_above_earliest") <= F.col(_FT) + seconds))
+    else:
+        joined = _left_summary(fk_df, fk, summary, tk, [_KIND])
+        joined = joined.withColumn(_KNOWN, F.col("__snapflow_rows").isNotNull())
+        hit = F.col("__snapflow_latest") >= F.col(_FT) - seconds
+    return joined.select(*f.columns, F.coalesce(F.col(_KNOWN), F.lit(False)).alias(_KNOWN),
+                         F.coalesce(hit, F.lit(False)).alias(_HIT))
 
 
 def _left_summary(left: DataFrame, left_keys: list[str], summary: DataFrame,
@@ -173,9 +180,9 @@ def _left_summary(left: DataFrame, left_keys: list[str], summary: DataFrame,
     return l.join(r, cond, "left").select("l.*", *[F.col(f"r.{c}") for c in extra])
 
 
-def _with_unpaired(flagged: DataFrame, pairs: DataFrame, target_columns: list[str]) -> DataFrame:
+def _with_unpaired(flagged: DataFrame, pairs: DataFrame, feed_columns: list[str],
+                   target_columns: list[str]) -> DataFrame:
     """The pairs, plus each feed row without a match, its target columns NULL."""
-    feed_columns = [c for c in flagged.columns if c != _HIT]
     nulls = [F.lit(None).cast(dtype).alias(name)
              for name, dtype in pairs.select(*target_columns).dtypes]
     alone = flagged.where(~F.col(_HIT)).select(*feed_columns, *nulls)
@@ -192,7 +199,7 @@ def classify_tolerance(feed: DataFrame, target: DataFrame, seconds: int = 3600,
     Pairs come from an inner join, which adaptive execution can split on
     either side when one key holds a large share of the rows.
     """
-    f = _feed_side(_with_known_keys(feed.select(*FEED_COLUMNS), target, strict_keys))
+    f = _feed_side(feed.select(*FEED_COLUMNS))
     t = _stacked_target(target)
     # The one-character kind leads the key, so it never changes which
     # concatenated tail-and-flight keys are equal.
@@ -200,8 +207,9 @@ def classify_tolerance(feed: DataFrame, target: DataFrame, seconds: int = 3600,
         f, t, [_KIND, *KEY_PARTS], [_T_KIND] + [_T + p for p in KEY_PARTS],
         F.col(_FT), F.col(_T_TIME), seconds,
         symmetric=symmetric, strict_keys=strict_keys, how="inner")
-    flagged = _any_match(f, t, seconds, symmetric, strict_keys)
-    joined = _with_unpaired(flagged, pairs, _target_side(target).columns)
+    flagged = _flag_feed(f, target, seconds, symmetric, strict_keys)
+    joined = _with_unpaired(flagged, pairs.withColumn(_KNOWN, F.lit(True)),
+                            f.columns + [_KNOWN], _target_side(target).columns)
     outcome = (F.when(F.col(_MATCHED).isNotNull(), F.lit(UPDATE))
                .when(F.col(_KNOWN), F.lit(UNMATCHED)).otherwise(F.lit(INSERT)))
     return joined.withColumn(OUTCOME, outcome)
@@ -227,7 +235,7 @@ def classify_exact(feed: DataFrame, target: DataFrame) -> DataFrame:
     present = t.select(*exact_keys).distinct().withColumn(_HIT, F.lit(True))
     flagged = _left_summary(f, feed_keys, present, exact_keys, [])
     flagged = flagged.withColumn(_HIT, F.coalesce(F.col(_HIT), F.lit(False)))
-    joined = _with_unpaired(flagged, pairs, target_columns)
+    joined = _with_unpaired(flagged, pairs, f.columns, target_columns)
     outcome = F.when(F.col(_MATCHED).isNotNull(), F.lit(UPDATE)).otherwise(F.lit(INSERT))
     return joined.withColumn(OUTCOME, outcome)
 
