@@ -474,3 +474,20 @@ def test_dense_sequence_without_exchange_reuse(spark):
         assert got == [(1, "a", 0), (1, "a", 1), (2, "b", 2), (3, None, 3)]
     finally:
         spark.conf.set("spark.sql.exchange.reuse", "true")
+
+
+def test_times_ignore_session_zone(spark):
+    from snapflow.functions.times import epoch_seconds, month_cutoff
+    values = ["2024-03-10 02:30:00", "2025-01-01 00:30:00", "2017-04-30 23:59:59", "bad"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        df = _times(spark, values)
+        results.append([tuple(r) for r in df.select(
+            epoch_seconds("modified_date_time"), shifted_time("modified_date_time", 3600),
+            month_cutoff("modified_date_time", 2).cast("string")).collect()])
+    spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
+    assert results[0][0] == (1710037800, "2024-03-10 01:30:00", "2024-01-10")
+    assert results[0][2][2] == "2017-02-28"
