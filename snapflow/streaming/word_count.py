@@ -54,25 +54,31 @@ def batch_word_counts(lines: DataFrame, time_col: str = "received_at",
             .agg(F.count(F.lit(1)).alias(COUNT)))
 
 
-def _batch_writer(sink_path: str, time_col: str, value_col: str):
+def _batch_writer(sink_path: str, time_col: str, value_col: str, show_rows: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch_word_counts(batch, time_col, value_col)
-        counts.write.mode("overwrite").parquet(f"{sink_path.rstrip('/')}/{MICRO_BATCH}={batch_id}")
+        target = f"{sink_path.rstrip('/')}/{MICRO_BATCH}={batch_id}"
+        counts.write.mode("overwrite").parquet(target)
+        if show_rows:
+            # An operator's glance at the batch: only the first rows reach the driver.
+            batch.sparkSession.read.parquet(target).show(show_rows, truncate=False)
     return write
 
 
 def stream_word_count(lines: DataFrame, sink_path: str, checkpoint_path: str,
                       processing_time: str | None = "1 second", available_now: bool = False,
                       time_col: str = "received_at", value_col: str = "value",
-                      query_name: str | None = None) -> StreamingQuery:
+                      query_name: str | None = None, show_rows: int = 0) -> StreamingQuery:
     """Start the per-batch word count and return the running query.
 
     The checkpoint records which micro-batches were committed, so a restart
     resumes after the last one; an interrupted micro-batch is rerun and its
     directory is replaced.  ``available_now`` processes what is available and
-    stops, which suits replays.
+    stops, which suits replays.  ``show_rows`` prints the first rows of each
+    written batch on the driver's console.
     """
-    writer = (lines.writeStream.foreachBatch(_batch_writer(sink_path, time_col, value_col))
+    writer = (lines.writeStream
+              .foreachBatch(_batch_writer(sink_path, time_col, value_col, show_rows))
               .option("checkpointLocation", checkpoint_path))
     if query_name:
         writer = writer.queryName(query_name)

@@ -491,3 +491,16 @@ def test_times_ignore_session_zone(spark):
     assert results[0] == results[1] == results[2]
     assert results[0][0] == (1710037800, "2024-03-10 01:30:00", "2024-01-10")
     assert results[0][2][2] == "2017-02-28"
+
+
+def test_stream_batches_can_be_shown(spark, capsys):
+    root = tempfile.mkdtemp(prefix="snapflow-show-")
+    schema = "received_at timestamp, value string"
+    spark.createDataFrame([(None, "x y x")], schema).select(
+        F.timestamp_seconds(F.lit(5)).alias("received_at"), "value").write.parquet(f"{root}/in/f1")
+    lines = spark.readStream.schema(schema).parquet(f"{root}/in/*")
+    q = stream_word_count(lines, f"{root}/sink", f"{root}/ckpt", available_now=True, show_rows=10)
+    q.awaitTermination()
+    assert sorted((r[1], r[2]) for r in read_word_counts(spark, f"{root}/sink").collect()) == [
+        ("x", 2), ("y", 1)]
+    assert "batch_start" in capsys.readouterr().out
