@@ -81,6 +81,8 @@ def main(argv=None) -> None:
     count.add_argument("--sink", required=True)
     count.add_argument("--checkpoint", required=True)
     count.add_argument("--available-now", action="store_true")
+    count.add_argument("--show-rows", type=int, default=0,
+                       help="print the first rows of each written batch")
 
     args = parser.parse_args(argv)
     spark = build_session(f"snapflow-{args.command}")
@@ -100,7 +102,7 @@ def main(argv=None) -> None:
         schema = spark.read.parquet(args.input).schema
         lines = spark.readStream.schema(schema).parquet(args.input)
         query = stream_word_count(lines, args.sink, args.checkpoint,
-                                  available_now=args.available_now)
+                                  available_now=args.available_now, show_rows=args.show_rows)
         query.awaitTermination()
 
 
