@@ -112,3 +112,28 @@ def test_merge_classes_match_brute_force(spark, hist, feed, symmetric, strict):
         if not hits:
             expected[(f[0], None, "insert" if fk is None or fk not in known else "unmatched")] += 1
     assert got == expected
+
+
+@SETTINGS
+@given(hist=st.lists(st.tuples(tails, flights, times, times), max_size=8),
+       feed=st.lists(st.tuples(tails, flights, times, times), max_size=6))
+def test_exact_merge_classes_match_brute_force(spark, hist, feed):
+    from snapflow.plans.reconcile import classify_exact
+    h_rows = [(f"h{i}", "fa", "log", fl, tl, "lt", "KA", "1", "KB", "2", sched, act, "s", "a", "m")
+              for i, (tl, fl, sched, act) in enumerate(hist)]
+    f_rows = [(f"f{i}", fl, tl, "lt", "KA", "3", "KB", "4", sched, act, "s", "m")
+              for i, (tl, fl, sched, act) in enumerate(feed)]
+    out = classify_exact(spark.createDataFrame(f_rows, FEED), spark.createDataFrame(h_rows, FLIGHT))
+    got = Counter((r["fa_flight_id"], r["__snapflow_t_id"], r["outcome"]) for r in out.collect())
+    expected = Counter()
+    for f in f_rows:
+        col = 9 if f[9] is not None else 8
+        ft = _epoch(f[col])
+        hits = [h[0] for h in h_rows
+                if f[2] is not None and f[2] == h[4] and f[1] is not None and f[1] == h[3]
+                and ft is not None and ft == _epoch(h[11 if col == 9 else 10])]
+        for hid in hits:
+            expected[(f[0], hid, "update")] += 1
+        if not hits:
+            expected[(f[0], None, "insert")] += 1
+    assert got == expected
