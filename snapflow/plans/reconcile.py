@@ -181,16 +181,21 @@ def _left_summary(left: DataFrame, left_keys: list[str], summary: DataFrame,
 
 
 def _with_unpaired(flagged: DataFrame, pairs: DataFrame, feed_columns: list[str],
-                   target_columns: list[str]) -> DataFrame:
-    """The pairs, plus each feed row without a match, its target columns NULL."""
+                   target_columns: list[str]) -> list[DataFrame]:
+    """[the pairs, each feed row without a match with its target columns NULL]."""
     nulls = [F.lit(None).cast(dtype).alias(name)
              for name, dtype in pairs.select(*target_columns).dtypes]
     alone = flagged.where(~F.col(_HIT)).select(*feed_columns, *nulls)
-    return pairs.select(*feed_columns, *target_columns).unionByName(alone)
+    return [pairs.select(*feed_columns, *target_columns), alone]
+
+
+def _union_or_parts(parts: list[DataFrame], as_parts: bool):
+    return parts if as_parts else union_all(*parts)
 
 
 def classify_tolerance(feed: DataFrame, target: DataFrame, seconds: int = 3600,
-                       symmetric: bool = False, strict_keys: bool = False) -> DataFrame:
+                       symmetric: bool = False, strict_keys: bool = False,
+                       as_parts: bool = False):
     """Each feed row with every target version it matches, or alone, with an outcome.
 
     Key: trimmed tail and flight number, concatenated (or part by part with
@@ -208,14 +213,14 @@ def classify_tolerance(feed: DataFrame, target: DataFrame, seconds: int = 3600,
         F.col(_FT), F.col(_T_TIME), seconds,
         symmetric=symmetric, strict_keys=strict_keys, how="inner")
     flagged = _flag_feed(f, target, seconds, symmetric, strict_keys)
-    joined = _with_unpaired(flagged, pairs.withColumn(_KNOWN, F.lit(True)),
-                            f.columns + [_KNOWN], _target_side(target).columns)
+    parts = _with_unpaired(flagged, pairs.withColumn(_KNOWN, F.lit(True)),
+                           f.columns + [_KNOWN], _target_side(target).columns)
     outcome = (F.when(F.col(_MATCHED).isNotNull(), F.lit(UPDATE))
                .when(F.col(_KNOWN), F.lit(UNMATCHED)).otherwise(F.lit(INSERT)))
-    return joined.withColumn(OUTCOME, outcome)
+    return _union_or_parts([p.withColumn(OUTCOME, outcome) for p in parts], as_parts)
 
 
-def classify_exact(feed: DataFrame, target: DataFrame) -> DataFrame:
+def classify_exact(feed: DataFrame, target: DataFrame, as_parts: bool = False):
     """Each feed row with every target version of equal untrimmed tail, flight and time.
 
     Times are compared parsed, so unparsable text never matches.  Whether a
@@ -235,9 +240,9 @@ def classify_exact(feed: DataFrame, target: DataFrame) -> DataFrame:
     present = t.select(*exact_keys).distinct().withColumn(_HIT, F.lit(True))
     flagged = _left_summary(f, feed_keys, present, exact_keys, [])
     flagged = flagged.withColumn(_HIT, F.coalesce(F.col(_HIT), F.lit(False)))
-    joined = _with_unpaired(flagged, pairs, f.columns, target_columns)
+    parts = _with_unpaired(flagged, pairs, f.columns, target_columns)
     outcome = F.when(F.col(_MATCHED).isNotNull(), F.lit(UPDATE)).otherwise(F.lit(INSERT))
-    return joined.withColumn(OUTCOME, outcome)
+    return _union_or_parts([p.withColumn(OUTCOME, outcome) for p in parts], as_parts)
 
 
 def merge_rows(classified: DataFrame) -> DataFrame:
@@ -262,21 +267,32 @@ def merge_rows(classified: DataFrame) -> DataFrame:
 def merge_feed(feed: DataFrame, target: DataFrame, *, exact: bool = False,
                windowed: bool = False, seconds: int = 3600, symmetric: bool = False,
                strict_keys: bool = False, history_months: int = 2,
-               feed_seconds: int = 3600) -> DataFrame:
+               feed_seconds: int = 3600, as_parts: bool = False):
     """Classify the feed against the target and build the merge rows (lazy).
 
     With ``windowed`` the target is first limited to ``history_months``
     calendar months before its newest modification and the feed to the last
-    ``feed_seconds`` of its own newest modification.
+    ``feed_seconds`` of its own newest modification.  With ``as_parts`` the
+    result is two frames, the paired rows and the rest, whose union is the
+    merge; written one after the other, each is its own plan, which lets
+    adaptive execution split a hot key in the pair join (it does not when the
+    two branches run as one union).
     """
     if windowed:
         target = lookback_months(target, "modified_date_time", history_months)
         feed = lookback_seconds(feed, "modified_date_time", feed_seconds)
     if exact:
-        classified = classify_exact(feed, target)
+        parts = classify_exact(feed, target, as_parts=True)
     else:
-        classified = classify_tolerance(feed, target, seconds, symmetric, strict_keys)
-    return merge_rows(classified)
+        parts = classify_tolerance(feed, target, seconds, symmetric, strict_keys, as_parts=True)
+    return _union_or_parts([merge_rows(p) for p in parts], as_parts)
+
+
+def write_parts(parts: list[DataFrame], path: str) -> DataFrame:
+    """Write each part to a fresh ``path`` in turn and read the whole folder back."""
+    for i, part in enumerate(parts):
+        part.write.mode("error" if i == 0 else "append").parquet(path)
+    return parts[0].sparkSession.read.schema(parts[0].schema).parquet(path)
 
 
 def merge_audit(feed: DataFrame, target: DataFrame, seconds: int = 3600,
@@ -308,9 +324,8 @@ def merge_into_history(spark: SparkSession, feed: DataFrame, history_table: str,
     unmatched rows are returned without being written.  ``options`` are those
     of :func:`merge_feed`.
     """
-    rows = merge_feed(feed, spark.table(history_table), **options)
-    rows.write.mode("error").parquet(staging_path)
-    fixed = spark.read.parquet(staging_path)
+    fixed = write_parts(merge_feed(feed, spark.table(history_table), as_parts=True, **options),
+                        staging_path)
     insert_append(fixed.where(F.col(OUTCOME).isin(UPDATE, INSERT)).select(*FLIGHT_COLUMNS),
                   history_table)
     spark.catalog.refreshTable(history_table)
@@ -363,9 +378,8 @@ def reconcile_with_logs(spark: SparkSession, feed: DataFrame, messages: DataFram
     target = lookback_months(spark.table(history_table))
     window_feed = lookback_seconds(feed)
     merged_path = staging_path.rstrip("/") + "/merged"
-    merge_feed(window_feed, target, seconds=seconds, symmetric=symmetric,
-               strict_keys=strict_keys).write.mode("error").parquet(merged_path)
-    merged = spark.read.parquet(merged_path)
+    merged = write_parts(merge_feed(window_feed, target, seconds=seconds, symmetric=symmetric,
+                                    strict_keys=strict_keys, as_parts=True), merged_path)
     new_versions = merged.where(F.col(OUTCOME).isin(UPDATE, INSERT)).select(*FLIGHT_COLUMNS)
     enriched = enrich_join(union_all(target.select(*FLIGHT_COLUMNS), new_versions),
                            log_pairs(messages), seconds)
