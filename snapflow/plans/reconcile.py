@@ -300,17 +300,20 @@ def merge_audit(feed: DataFrame, target: DataFrame, seconds: int = 3600,
     """One-row count of a tolerance merge's outcomes.
 
     ``update_rows`` counts matching pairs; ``matched_feed_rows``,
-    ``insert_rows`` and ``unmatched_rows`` partition the feed rows.
+    ``insert_rows`` and ``unmatched_rows`` partition the feed rows.  The pairs
+    are counted in a scalar subquery, which runs as its own plan, so adaptive
+    execution can split a hot key in the pair join.
     """
-    classified = classify_tolerance(feed, target, seconds, symmetric, strict_keys)
+    paired, alone = classify_tolerance(feed, target, seconds, symmetric, strict_keys,
+                                       as_parts=True)
     feed_rows = feed.select(F.count(F.lit(1))).scalar()
-    counted = classified.agg(
-        F.count_if(F.col(OUTCOME) == UPDATE).alias("update_rows"),
+    update_rows = paired.select(F.count(F.lit(1))).scalar()
+    counted = alone.agg(
         F.count_if(F.col(OUTCOME) == INSERT).alias("insert_rows"),
         F.count_if(F.col(OUTCOME) == UNMATCHED).alias("unmatched_rows"),
     )
     return counted.select(
-        feed_rows.alias("feed_rows"), "update_rows",
+        feed_rows.alias("feed_rows"), update_rows.alias("update_rows"),
         (feed_rows - F.col("insert_rows") - F.col("unmatched_rows")).alias("matched_feed_rows"),
         "insert_rows", "unmatched_rows")
 
