@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import WHITE, read_table
+from .tables import WHITE, read_table, stored
 
 MAX_SHARE = 0.1
 MIN_PAGES = 10
@@ -56,7 +56,10 @@ def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text",
     of the remaining lines stay; a page of boilerplate alone keeps an empty
     text.  Pages with a null site or text stay as they are.
     """
-    found = boilerplate_lines(pages, site, text, max_share, min_pages).select(
+    # Fixed first, so that Spark knows its size: a small table is broadcast and
+    # the pages stay where they are; beyond that, the pages of a large site can
+    # be split over tasks.
+    found = stored(boilerplate_lines(pages, site, text, max_share, min_pages), "boilerplate").select(
         F.col("site").alias("__site"), F.col("boilerplate").alias("__boilerplate"))
     lines = F.split(F.col(f"`{text}`"), "\n")
     left = F.array_join(F.filter(lines, lambda line: ~F.array_contains(
