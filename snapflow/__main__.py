@@ -16,8 +16,8 @@ snapflow.zip snapflow/__main__.py`` on a cluster)::
 ``--history`` is a catalog table name, or a Parquet directory, which is then
 registered as a table for the run.
 
-Sources are Parquet paths or, with ``--jdbc-url``, a table read from each
-database URL given.  Staging and checkpoint paths must be on storage every
+Sources are Parquet paths and, with ``--jdbc-url``, a table read from each
+database URL given; all of them are loaded.  Staging and checkpoint paths must be on storage every
 executor can reach.
 """
 
@@ -25,6 +25,8 @@ from __future__ import annotations
 
 import argparse
 import json
+import uuid
+from contextlib import contextmanager
 
 from snapflow.plans import change_capture, reconcile
 from snapflow.session import build_session
@@ -33,21 +35,30 @@ from snapflow.streaming.word_count import stream_word_count
 
 
 def _sources(spark, args):
+    sources = [spark.read.parquet(path) for path in args.source]
     if args.jdbc_url:
         props = json.loads(args.jdbc_properties) if args.jdbc_properties else {}
-        return [jdbc_scan(spark, url, args.jdbc_table, props,
-                          partition_column=args.partition_column,
-                          lower_bound=args.lower_bound, upper_bound=args.upper_bound,
-                          num_partitions=args.num_partitions)
-                for url in args.jdbc_url]
-    return [spark.read.parquet(path) for path in args.source]
+        sources += [jdbc_scan(spark, url, args.jdbc_table, props,
+                              partition_column=args.partition_column,
+                              lower_bound=args.lower_bound, upper_bound=args.upper_bound,
+                              num_partitions=args.num_partitions)
+                    for url in args.jdbc_url]
+    return sources
 
 
-def _history_table(spark, value: str) -> str:
+@contextmanager
+def _history_table(spark, value: str):
+    """Name of the history table; a directory gets a name of its own for the run."""
     if "/" not in value:
-        return value
-    spark.sql(f"CREATE TABLE IF NOT EXISTS snapflow_history USING parquet LOCATION '{value}'")
-    return "snapflow_history"
+        yield value
+        return
+    name = f"snapflow_history_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{value}'")
+    try:
+        yield name
+    finally:
+        # The table is external: its files stay.
+        spark.sql(f"DROP TABLE {name}")
 
 
 def main(argv=None) -> None:
@@ -87,15 +98,15 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(f"snapflow-{args.command}")
     if args.command == "incremental-load":
-        out = change_capture.incremental_load(spark, _sources(spark, args),
-                                              _history_table(spark, args.history),
-                                              args.staging, dense=args.dense)
+        with _history_table(spark, args.history) as history:
+            out = change_capture.incremental_load(spark, _sources(spark, args), history,
+                                                  args.staging, dense=args.dense)
         print(json.dumps({"appended": out.count()}))
     elif args.command == "merge":
-        out = reconcile.merge_into_history(
-            spark, spark.read.parquet(args.feed), _history_table(spark, args.history),
-            args.staging, exact=args.exact,
-            windowed=args.windowed, symmetric=args.strict, strict_keys=args.strict)
+        with _history_table(spark, args.history) as history:
+            out = reconcile.merge_into_history(
+                spark, spark.read.parquet(args.feed), history, args.staging, exact=args.exact,
+                windowed=args.windowed, symmetric=args.strict, strict_keys=args.strict)
         counts = {r[0]: r[1] for r in out.groupBy(reconcile.OUTCOME).count().collect()}
         print(json.dumps(counts))
     else:

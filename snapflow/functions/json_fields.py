@@ -42,8 +42,12 @@ def json_fields(payload: Column | str, paths: Mapping[str, str], root: str | Non
     share a single parse.
     """
     full = {name: (f"{root}.{path}" if root else path) for name, path in paths.items()}
-    parsed = F.from_json(payload if isinstance(payload, Column) else F.col(payload),
-                         _schema_for(list(full.values())), {"mode": "PERMISSIVE"})
+    text = payload if isinstance(payload, Column) else F.col(payload)
+    # As the only item of an array, a payload with anything after its end is invalid as a whole.
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")),
+                        T.ArrayType(_schema_for(list(full.values()))),
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    parsed = F.when(F.size(items) == 1, F.get(items, F.lit(0)))
     out = {}
     for name, path in full.items():
         col = parsed

@@ -24,7 +24,9 @@ def _col(c: Column | str) -> Column:
 
 def parse_time(c: Column | str, fmt: str = TIME_FORMAT) -> Column:
     """TIMESTAMP for text in ``fmt`` read as UTC, NULL for anything else."""
-    return F.try_to_timestamp(F.concat(_col(c), F.lit("+00:00")), F.lit(fmt + "XXX"))
+    # The pattern alone would also accept a signed year of any length.
+    text = F.when(F.length(_col(c)) == len(fmt), F.concat(_col(c), F.lit("+00:00")))
+    return F.try_to_timestamp(text, F.lit(fmt + "XXX"))
 
 
 def epoch_seconds(c: Column | str, fmt: str = TIME_FORMAT) -> Column:

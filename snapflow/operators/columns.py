@@ -41,8 +41,10 @@ def drop_last_column(df: DataFrame) -> DataFrame:
 def _widens(src: T.DataType, dst: T.DataType) -> bool:
     if type(src) in _INTEGRAL_RANK and type(dst) in _INTEGRAL_RANK:
         return _INTEGRAL_RANK[type(src)] <= _INTEGRAL_RANK[type(dst)]
-    if type(src) in _INTEGRAL_RANK and isinstance(dst, (T.DoubleType, T.DecimalType)):
-        return isinstance(dst, T.DoubleType) or dst.precision - dst.scale >= 20
+    if isinstance(src, (T.ByteType, T.ShortType, T.IntegerType)) and isinstance(dst, T.DoubleType):
+        return True
+    if type(src) in _INTEGRAL_RANK and isinstance(dst, T.DecimalType):
+        return dst.precision - dst.scale >= 20
     if isinstance(src, T.FloatType) and isinstance(dst, T.DoubleType):
         return True
     if isinstance(dst, T.StringType) and not isinstance(src, (T.BinaryType, T.StructType,
@@ -54,7 +56,11 @@ def _widens(src: T.DataType, dst: T.DataType) -> bool:
 def _convert(c: Column, src: T.DataType, dst: T.DataType, time_format: str) -> Column:
     if isinstance(src, T.StringType) and isinstance(dst, T.TimestampType):
         return parse_time(c, time_format)
-    return c.try_cast(dst)
+    converted = c.try_cast(dst)
+    if isinstance(src, T.NumericType) and isinstance(dst, T.NumericType):
+        # A number that would change does not convert.
+        return F.when(converted.try_cast(src) == c, converted)
+    return converted
 
 
 def conform_schema(df: DataFrame, schema: T.StructType, lenient: bool = False,

@@ -68,14 +68,16 @@ def tolerance_join(left: DataFrame, right: DataFrame,
                    left_parts: Sequence[str], right_parts: Sequence[str],
                    left_time: Column, right_time: Column, seconds: int = 3600,
                    symmetric: bool = False, strict_keys: bool = False,
-                   how: str = "inner") -> DataFrame:
+                   how: str = "inner", left_is_small: bool = True) -> DataFrame:
     """Join on a match key where the left time is at most ``seconds`` after the right.
 
     ``left_time`` and ``right_time`` are epoch-second expressions over each
     side.  One-sided by default: left minus right <= ``seconds`` with no
     lower bound.  ``symmetric`` bounds both directions and plans a band
     join.  ``strict_keys`` compares trimmed key parts one by one instead of
-    their concatenation.  ``how`` is ``inner`` or ``left``.
+    their concatenation.  ``how`` is ``inner`` or ``left``.  The band join
+    copies one side into three buckets: the left one, unless it is not small
+    or its unmatched rows are kept.
 
     Output: all left columns, all right columns (names must not collide),
     and the two times as ``LEFT_TIME`` and ``RIGHT_TIME``.
@@ -87,9 +89,11 @@ def tolerance_join(left: DataFrame, right: DataFrame,
     r = r.where(_all([F.col(k).isNotNull() for k in rk]) & F.col(RIGHT_TIME).isNotNull())
     if symmetric:
         width = max(int(seconds), 1)
-        l = l.withColumn(_BUCKET_L, F.floor(F.col(LEFT_TIME) / width))
-        r = r.withColumn(_BUCKET_R, F.explode(F.array(
-            *[F.floor(F.col(RIGHT_TIME) / width) + d for d in (-1, 0, 1)])))
+        own = lambda time: F.floor(F.col(time) / width)
+        near = lambda time: F.explode(F.array(*[own(time) + d for d in (-1, 0, 1)]))
+        copy_left = left_is_small and how == "inner"
+        l = l.withColumn(_BUCKET_L, (near if copy_left else own)(LEFT_TIME))
+        r = r.withColumn(_BUCKET_R, (own if copy_left else near)(RIGHT_TIME))
     l = l.alias("l")
     r = r.alias("r")
     cond = [_q("l", a) == _q("r", b) for a, b in zip(lk, rk)]
@@ -123,27 +127,35 @@ def new_key_anti_join(feed: DataFrame, target: DataFrame,
 def pair_events(starts: DataFrame, ends: DataFrame,
                 parts: Sequence[str] = ("tail_number", "flight_number",
                                         "org_airport", "dest_airport"),
-                time: str = "event_time", max_gap_seconds: int | None = None) -> DataFrame:
+                time: str = "event_time", max_gap_seconds: int | None = None,
+                strict_keys: bool = False) -> DataFrame:
     """Pair start and end messages with equal trimmed keys, many to many.
 
+    ``strict_keys`` compares the key parts one by one.
+
     With ``max_gap_seconds`` a pair also needs the end at most that many
     seconds after the start, and not before it; both times must parse.
     Output: the start's ``flight_id``, ``tail_number`` and ``flight_number``,
     ``actual_departure_time`` (start time) and ``actual_arrival_time`` (end time).
     """
-    s, sk = key_columns(starts, parts, False, "__snapflow_key")
-    e, ek = key_columns(ends, parts, False, "__snapflow_key")
-    s = s.where(F.col(sk[0]).isNotNull())
-    e = e.where(F.col(ek[0]).isNotNull())
+    s, sk = key_columns(starts, parts, strict_keys, "__snapflow_key")
+    e, ek = key_columns(ends, parts, strict_keys, "__snapflow_key")
+    s = s.where(_all([F.col(k).isNotNull() for k in sk]))
+    e = e.where(_all([F.col(k).isNotNull() for k in ek]))
     if max_gap_seconds is not None:
         s = s.withColumn(LEFT_TIME, epoch_seconds(time)).where(F.col(LEFT_TIME).isNotNull())
         e = e.withColumn(RIGHT_TIME, epoch_seconds(time)).where(F.col(RIGHT_TIME).isNotNull())
+        # An end lies in the start's stretch of time or in the next one.
+        width = max(int(max_gap_seconds), 1)
+        own = F.floor(F.col(LEFT_TIME) / width)
+        s = s.withColumn(_BUCKET_L, F.explode(F.array(own, own + 1)))
+        e = e.withColumn(_BUCKET_R, F.floor(F.col(RIGHT_TIME) / width))
     s = s.alias("s")
     e = e.alias("e")
-    cond = [_q("s", sk[0]) == _q("e", ek[0])]
+    cond = [_q("s", a) == _q("e", b) for a, b in zip(sk, ek)]
     if max_gap_seconds is not None:
         gap = _q("e", RIGHT_TIME) - _q("s", LEFT_TIME)
-        cond += [gap >= 0, gap <= max_gap_seconds]
+        cond += [_q("s", _BUCKET_L) == _q("e", _BUCKET_R), gap >= 0, gap <= max_gap_seconds]
     return s.join(e, _all(cond), "inner").select(
         _q("s", "flight_id").alias("flight_id"),
         _q("s", "tail_number").alias("tail_number"),
@@ -154,7 +166,8 @@ def pair_events(starts: DataFrame, ends: DataFrame,
 
 
 def enrich_join(target: DataFrame, pairs: DataFrame, seconds: int = 3600,
-                parts: Sequence[str] = ("tail_number", "flight_number")) -> DataFrame:
+                parts: Sequence[str] = ("tail_number", "flight_number"),
+                symmetric: bool = False, strict_keys: bool = False) -> DataFrame:
     """New versions of ``target`` rows from matching start/end pairs.
 
     A target row and a pair match when their trimmed tail and flight keys
@@ -162,12 +175,14 @@ def enrich_join(target: DataFrame, pairs: DataFrame, seconds: int = 3600,
     the pair's start time (no lower bound).  Each match gives the target row
     with ``log_flight_id``, ``actual_departure_time`` and
     ``actual_arrival_time`` taken from the pair.  Unmatched rows are dropped.
+    ``symmetric`` and ``strict_keys`` are those of :func:`tolerance_join`.
     """
     renamed = pairs.select(*[F.col(f"`{c}`").alias(f"__snapflow_p_{c}") for c in pairs.columns])
     joined = tolerance_join(
         target, renamed, parts, [f"__snapflow_p_{p}" for p in parts],
         epoch_seconds("actual_departure_time"),
-        epoch_seconds("__snapflow_p_actual_departure_time"), seconds)
+        epoch_seconds("__snapflow_p_actual_departure_time"), seconds,
+        symmetric=symmetric, strict_keys=strict_keys, left_is_small=False)
     replace = {
         "log_flight_id": "__snapflow_p_flight_id",
         "actual_departure_time": "__snapflow_p_actual_departure_time",

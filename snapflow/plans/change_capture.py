@@ -15,7 +15,6 @@ inputs have just changed.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from snapflow.operators.sequence import assign_sequence, continue_sequence
 from snapflow.sinks.delimited import write_delimited
 from snapflow.sinks.tables import (create_external_table, insert_append, insert_overwrite,
                                    replace_table)
-from snapflow.sources.catalog import table_location
+from snapflow.sources.catalog import qualified_path, table_location
 from snapflow.sources.delimited import CTRL_A, PIPE, delimited_scan
 
 
@@ -97,13 +96,12 @@ def incremental_load(spark: SparkSession, sources: Sequence[DataFrame], history_
     return fixed
 
 
-def _inside(path: str, root: str | None) -> bool:
+def _overlap(spark: SparkSession, path: str, root: str | None) -> bool:
+    """Whether one of two folders holds the other or both are the same."""
     if not root:
         return False
-    def norm(p: str) -> str:
-        p = p.removeprefix("file:")
-        return os.path.normpath(p).rstrip("/") + "/"
-    return norm(path).startswith(norm(root))
+    first, second = (qualified_path(spark, p) + "/" for p in (path, root))
+    return first.startswith(second) or second.startswith(first)
 
 
 def incremental_export(spark: SparkSession, sources: Sequence[DataFrame], history_table: str,
@@ -115,14 +113,14 @@ def incremental_export(spark: SparkSession, sources: Sequence[DataFrame], histor
     the history's business columns.  The delta is saved unnumbered as
     ``delta_table`` (replaced) and numbered after the stored maximum as
     delimited files at ``export_path`` (overwritten).  The history is not
-    changed, and neither path may lie inside the history's own location.
+    changed, and neither path may hold or lie inside the history's own location.
     Returns the numbered delta as read back from ``export_path``.
     """
     stored = spark.table(history_table)
     location = table_location(spark, history_table)
     for path in (landing_path, export_path):
-        if _inside(path, location):
-            raise ValueError(f"refusing to write {path} inside the history at {location}")
+        if _overlap(spark, path, location):
+            raise ValueError(f"refusing to write {path} over the history at {location}")
     business = _business_part(stored)
     write_delimited(union_all(*sources), landing_path, landing_sep, mode="overwrite")
     landed = delimited_scan(spark, landing_path, business.schema, landing_sep)

@@ -361,10 +361,10 @@ def start_and_end_messages(messages: DataFrame, **options) -> tuple[DataFrame, D
 
 def log_pairs(messages: DataFrame, parts: Sequence[str] = ("tail_number", "flight_number",
                                                              "org_airport", "dest_airport"),
-              max_gap_seconds: int | None = None) -> DataFrame:
+              max_gap_seconds: int | None = None, strict_keys: bool = False) -> DataFrame:
     """Start/end message pairs from the log (see :func:`pair_events`)."""
     starts, ends = start_and_end_messages(messages)
-    return pair_events(starts, ends, parts, "event_time", max_gap_seconds)
+    return pair_events(starts, ends, parts, "event_time", max_gap_seconds, strict_keys)
 
 
 def reconcile_with_logs(spark: SparkSession, feed: DataFrame, messages: DataFrame,
@@ -385,11 +385,12 @@ def reconcile_with_logs(spark: SparkSession, feed: DataFrame, messages: DataFram
                                     strict_keys=strict_keys, as_parts=True), merged_path)
     new_versions = merged.where(F.col(OUTCOME).isin(UPDATE, INSERT)).select(*FLIGHT_COLUMNS)
     enriched = enrich_join(union_all(target.select(*FLIGHT_COLUMNS), new_versions),
-                           log_pairs(messages), seconds)
-    rows_path = staging_path.rstrip("/") + "/rows"
-    union_all(merged, enriched.withColumn(OUTCOME, F.lit(ENRICHED))) \
-        .write.mode("error").parquet(rows_path)
-    fixed = spark.read.parquet(rows_path)
+                           log_pairs(messages, strict_keys=strict_keys), seconds,
+                           symmetric=symmetric, strict_keys=strict_keys)
+    # Written by itself, so that its join can be split on a hot key.
+    enriched_path = staging_path.rstrip("/") + "/enriched"
+    enriched.withColumn(OUTCOME, F.lit(ENRICHED)).write.mode("error").parquet(enriched_path)
+    fixed = union_all(merged, spark.read.parquet(enriched_path))
     insert_append(fixed.where(F.col(OUTCOME) != UNMATCHED).select(*FLIGHT_COLUMNS), history_table)
     spark.catalog.refreshTable(history_table)
     return fixed

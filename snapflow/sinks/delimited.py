@@ -12,8 +12,6 @@ and carriage return escaped by a backslash and NULL written as ``\\N``.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +55,7 @@ def write_escaped_text(df: DataFrame, path: str, sep: str = PIPE, mode: str = "o
     for name in df.columns:
         text = F.col(f"`{name}`").cast("string")
         text = F.regexp_replace(text, r"\\", r"\\\\")
-        text = F.regexp_replace(text, re.escape(sep), "\\\\" + sep.replace("\\", "\\\\"))
+        text = F.replace(text, F.lit(sep), F.lit("\\" + sep))
         text = F.regexp_replace(text, "\n", r"\\n")
         text = F.regexp_replace(text, "\r", r"\\r")
         fields.append(F.coalesce(text, F.lit(NULL_MARKER)))

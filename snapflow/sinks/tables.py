@@ -7,11 +7,14 @@ does not fit fails the insert instead of being stored as NULL.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from snapflow.operators.columns import conform_schema
+from snapflow.sources.catalog import qualified_path, table_location
 
 
 def save_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
@@ -23,18 +26,31 @@ def save_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
 
 
 def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
-    """Drop ``name`` if it exists, then save ``df`` under the same name.
+    """Save ``df`` as the managed table ``name`` in place of any earlier one.
 
-    ``df`` must not read from ``name`` itself; stage such rows first.
+    The rows are first saved under a fresh name, so a failed write leaves the
+    earlier table as it was, and ``df`` may read from it.
     """
-    df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.mode("overwrite").format(fmt).saveAsTable(name)
+    spark, fresh = df.sparkSession, f"{name}_{uuid.uuid4().hex}"
+    df.write.mode("error").format(fmt).saveAsTable(fresh)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
 
 
 def create_external_table(spark: SparkSession, name: str, ddl: str, location: str,
                           fmt: str = "parquet",
                           partition_by: Sequence[str] | None = None) -> None:
-    """Declare a typed table over files at ``location`` (no-op if it exists)."""
+    """Declare a typed table over files at ``location``.
+
+    A table of that name is accepted only with the same location and columns.
+    """
+    if spark.catalog.tableExists(name):
+        columns = lambda schema: {f.name.lower(): f.dataType for f in schema}
+        found = table_location(spark, name)
+        if found is None or qualified_path(spark, found) != qualified_path(spark, location):
+            raise ValueError(f"table {name} exists at {found}, not at {location}")
+        if columns(spark.table(name).schema) != columns(StructType.fromDDL(ddl)):
+            raise ValueError(f"table {name} exists with other columns")
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING {fmt}{parts} "
               f"LOCATION '{location}'")

@@ -22,3 +22,10 @@ def table_location(spark: SparkSession, name: str) -> str | None:
         if row[0] == "Location":
             return row[1]
     return None
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's name and without a closing slash."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.makeQualified(hadoop_path).toString().rstrip("/")
