@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 from .tables import read_table, stored
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-FREQUENT_WORDS = 200_000
+FREQUENT_WORDS = 50_000
 LONGEST_FOLDED = 32
 COUNTED_AT_ONCE = 500_000
 FOLDING_TASKS = 6
-RANK_SECTIONS = 1 << 16
+RANK_SECTIONS = 1 << 14
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -96,7 +96,7 @@ def literal_ranks(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     """Rank lookup for hexadecimal pieces in a constant map.
 
     Spark searches a map from end to end, so the map is cut into sections by
-    a check sum and a lookup reads one or two entries.
+    a check sum and a lookup reads a few entries.
     """
     sections: list[dict[str, int]] = [{} for _ in range(RANK_SECTIONS)]
     for token, rank in ranks.items():
