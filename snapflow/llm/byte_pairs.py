@@ -31,7 +31,7 @@ from .tables import read_table, stored
 RANK_FILE = "byte_bpe_50k.tiktoken"
 FREQUENT_WORDS = 50_000
 LONGEST_FOLDED = 32
-COUNTED_AT_ONCE = 500_000
+COUNTED_AT_ONCE = 200_000
 FOLDING_TASKS = 6
 RANK_SECTIONS = 1 << 14
 
@@ -42,15 +42,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def word_pattern() -> re.Pattern:
+def word_pattern(last: int = sys.maxunicode) -> re.Pattern:
     """The pattern that splits text into words, numbers, symbols and white space before merging.
 
-    Character classes are written out from the Unicode categories.
+    Character classes are written out from the Unicode categories, for
+    characters up to ``last``.
     """
     def listed(belongs: Callable[[str], bool]) -> str:
         runs, start = [], None
-        for code in range(sys.maxunicode + 2):
-            inside = code <= sys.maxunicode and belongs(chr(code))
+        for code in range(last + 2):
+            inside = code <= last and belongs(chr(code))
             if inside and start is None:
                 start = code
             elif not inside and start is not None:
@@ -66,6 +67,17 @@ def word_pattern() -> re.Pattern:
                       f"|[{white}]+(?![^{white}])|[{white}]+")
 
 
+def word_splitter() -> Callable[[str | None], list[str]]:
+    """Function that lists the words of a text; null has none.
+
+    Python looks characters of the basic plane up in a table, but compares
+    others with one range after the other, so only texts that hold such
+    characters get the pattern that knows them.
+    """
+    basic, every, beyond = word_pattern(0xFFFF), word_pattern(), re.compile("[\U00010000-\U0010ffff]")
+    return lambda text: (every if beyond.search(text or "") else basic).findall(text or "")
+
+
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Tokens of one word: the neighbours of lowest rank merge first, the leftmost of equals."""
     size = len(word)
@@ -130,14 +142,14 @@ def folded_tokens(word: Column, rank: Callable[[Column], Column]) -> Column:
 def frequent_words(texts: DataFrame, most: int = FREQUENT_WORDS) -> DataFrame:
     """``word`` (binary): at most ``most`` words of the column ``text``, none rarer than one left out."""
 
-    words = word_pattern()
+    words = word_splitter()
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = Counter()
         listed = lambda: pd.DataFrame({"word": [w.encode() for w in seen], "n": list(seen.values())})
         for batch in batches:
             for text in batch["text"]:
-                seen.update(words.findall(text or ""))
+                seen.update(words(text))
                 if len(seen) > COUNTED_AT_ONCE:
                     yield listed()
                     seen.clear()
@@ -165,7 +177,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", most: i
     known = docs.sparkSession.sparkContext.broadcast((
         {bytes(w).decode(): as_bytes(t) for w, t in zip(folded["word"], folded["tokens"])}, ranks))
 
-    words = word_pattern()
+    words = word_splitter()
 
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -181,7 +193,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", most: i
 
         look_up = Words(frequent).__getitem__
         for batch in batches:
-            yield pd.Series([b"".join(map(look_up, words.findall(t or ""))) for t in batch], dtype=object)
+            yield pd.Series([b"".join(map(look_up, words(t))) for t in batch], dtype=object)
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "tokens"]
     return docs.select(*kept, encoded(F.col(f"`{text}`")).alias("tokens"))
