@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +31,8 @@ from .tables import read_table, stored
 RANK_FILE = "byte_bpe_50k.tiktoken"
 FREQUENT_WORDS = 50_000
 LONGEST_FOLDED = 32
-COUNTED_AT_ONCE = 200_000
+COUNTED_AT_ONCE = 100_000
+READ_AT_ONCE = 500
 FOLDING_TASKS = 6
 RANK_SECTIONS = 1 << 14
 
@@ -78,6 +79,12 @@ def word_splitter() -> Callable[[str | None], list[str]]:
     return lambda text: (every if beyond.search(text or "") else basic).findall(text or "")
 
 
+def values_of(column: pa.Array) -> Iterator[str | bytes | None]:
+    """Values of an Arrow column, of which few are copied at a time."""
+    for start in range(0, len(column), READ_AT_ONCE):
+        yield from column.slice(start, READ_AT_ONCE).to_pylist()
+
+
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Tokens of one word: the neighbours of lowest rank merge first, the leftmost of equals."""
     size = len(word)
@@ -144,18 +151,19 @@ def frequent_words(texts: DataFrame, most: int = FREQUENT_WORDS) -> DataFrame:
 
     words = word_splitter()
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
-        listed = lambda: pd.DataFrame({"word": [w.encode() for w in seen], "n": list(seen.values())})
+        listed = lambda: pa.RecordBatch.from_arrays(
+            [pa.array(list(seen), pa.string()).cast(pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
         for batch in batches:
-            for text in batch["text"]:
+            for text in values_of(batch.column(0)):
                 seen.update(words(text))
                 if len(seen) > COUNTED_AT_ONCE:
                     yield listed()
                     seen.clear()
         yield listed()
 
-    counts = stored(texts.select("text").mapInPandas(counted, "word binary, n bigint")
+    counts = stored(texts.select("text").mapInArrow(counted, "word binary, n bigint")
                     .where(F.octet_length("word") <= LONGEST_FOLDED).groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     # One row per distinct count: their number grows with the root of the corpus at most.
     down = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
@@ -179,8 +187,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", most: i
 
     words = word_splitter()
 
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         frequent, all_ranks = known.value
 
         class Words(dict):
@@ -193,7 +201,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", most: i
 
         look_up = Words(frequent).__getitem__
         for batch in batches:
-            yield pd.Series([b"".join(map(look_up, words(t))) for t in batch], dtype=object)
+            yield pa.array((b"".join(map(look_up, words(t))) for t in values_of(batch)), pa.binary())
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "tokens"]
     return docs.select(*kept, encoded(F.col(f"`{text}`")).alias("tokens"))
@@ -203,11 +211,11 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens")
     """``encoded`` with ``decoded``: the bytes of its tokens, joined."""
     pieces = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
-    @F.pandas_udf("binary")
-    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         piece = pieces.value.__getitem__
         for batch in batches:
-            yield pd.Series([b"".join(map(piece, np.frombuffer(t, dtype="<u4").tolist())) for t in batch], dtype=object)
+            yield pa.array((b"".join(map(piece, np.frombuffer(t, dtype="<u4").tolist())) for t in values_of(batch)), pa.binary())
 
     return encoded.withColumn("decoded", joined(F.col(f"`{tokens}`")))
 
