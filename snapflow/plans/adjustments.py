@@ -184,6 +184,21 @@ def extract_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{db}.snapshot", f"{db}.upserts")
 
 
+REPAIRED_HISTORY_SQL = f"""
+WITH d AS (SELECT {cols()}, min(sequence) AS shared FROM adj_history GROUP BY {cols()}),
+     p AS (SELECT *, row_number() OVER (PARTITION BY shared ORDER BY {order_all()}) = 1 AS keeps FROM d)
+SELECT {cols()}, CAST(CASE WHEN keeps THEN shared ELSE (SELECT max(sequence) FROM adj_history)
+  + row_number() OVER (PARTITION BY keeps ORDER BY shared, {order_all()}) END AS BIGINT) AS sequence
+FROM p
+"""
+
+
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with every row stored once under a number of its own, saved as a table."""
+    db = scratch_database(spark, "repair_history")
+    return change_capture.repair_history(spark, read_table(spark, data_dir, HISTORY), f"{db}.adj_history")
+
+
 CONFORMED_DIFF_SQL = (
     f"SELECT {cast_counts('BIGINT')} FROM adj_shard_a EXCEPT SELECT {cols()} FROM adj_history")
 

@@ -23,6 +23,7 @@ from snapflow.layouts import AUDIT_COLUMNS, HISTORY_DDL, SEQUENCE_COLUMN
 from snapflow.operators.changes import snapshot_except, union_all
 from snapflow.operators.columns import conform_schema, drop_audit_columns, drop_last_column
 from snapflow.operators.sequence import assign_sequence, continue_sequence
+from snapflow.operators.versions import uniquely_numbered
 from snapflow.sinks.delimited import write_delimited
 from snapflow.sinks.tables import (create_external_table, insert_append, insert_overwrite,
                                    replace_table)
@@ -145,6 +146,16 @@ def extract_upserts(spark: SparkSession, source: DataFrame, staged: DataFrame,
     return spark.table(upsert_table)
 
 
+def repair_history(spark: SparkSession, stored: DataFrame, out_table: str) -> DataFrame:
+    """Save ``stored`` with each row once and under a number of its own; return the table.
+
+    ``out_table`` may be the history that ``stored`` reads: it is replaced
+    only once the repaired one is complete.
+    """
+    replace_table(uniquely_numbered(stored, stored.columns[-1]), out_table)
+    return spark.table(out_table)
+
+
 def conformed_diff(spark: SparkSession, source: DataFrame, stored: DataFrame,
                    out_table: str, drop: Sequence[str] = (SEQUENCE_COLUMN,)) -> DataFrame:
     """Give the source the stored names and types, subtract the stored rows, replace ``out_table``.

@@ -18,7 +18,7 @@ from snapflow.operators import columns, matching, windows
 from snapflow.plans import reconcile
 from snapflow.plans.datasets import FLIGHT_FEED, FLIGHT_HISTORY, FLIGHT_MESSAGES, read_table
 from snapflow.plans.sql_text import epoch, json_field, key, parsed
-from snapflow.session import scratch_path
+from snapflow.session import scratch_database, scratch_path
 
 
 def _history(spark, data_dir):
@@ -302,6 +302,21 @@ def enrich_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.enrich_join(_history(spark, data_dir), reconcile.log_pairs(_messages(spark, data_dir)))
 
 
+CURRENT_FLIGHTS_SQL = f"""
+SELECT {_HIST_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {parsed('modified_date_time')} DESC NULLS LAST,
+    log_flight_id IS NOT NULL DESC, {', '.join(f'{c} DESC NULLS LAST' for c in FLIGHT_COLUMNS)}) AS place
+  FROM flight_history)
+WHERE place = 1
+"""
+
+
+def current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stored version of every flight, saved as a table."""
+    db = scratch_database(spark, "current_flights")
+    return reconcile.save_current_flights(spark, _history(spark, data_dir), f"{db}.current_flights")
+
+
 MERGE_AUDIT_SQL = f"""
 WITH f AS (SELECT row_number() OVER () AS rid, {key('tail_number', 'flight_number')} AS k,
                   actual_departure_time IS NOT NULL AS has_actual,

@@ -41,8 +41,9 @@ from snapflow.layouts import (END_MESSAGE_TYPE, FEED_COLUMNS, FLIGHT_COLUMNS,
 from snapflow.operators.changes import union_all
 from snapflow.operators.columns import filter_value
 from snapflow.operators.matching import enrich_join, pair_events, tolerance_join
+from snapflow.operators.versions import newest_versions
 from snapflow.operators.windows import lookback_months, lookback_seconds
-from snapflow.sinks.tables import insert_append
+from snapflow.sinks.tables import insert_append, replace_table
 
 UPDATE = "update"
 INSERT = "insert"
@@ -335,6 +336,12 @@ def merge_into_history(spark: SparkSession, feed: DataFrame, history_table: str,
     return fixed
 
 
+def save_current_flights(spark: SparkSession, history: DataFrame, out_table: str) -> DataFrame:
+    """Save the newest version of every flight as ``out_table``, which a rerun replaces."""
+    replace_table(newest_versions(history), out_table)
+    return spark.table(out_table)
+
+
 def parse_messages(messages: DataFrame, root: str = MESSAGE_ROOT,
                    start_type: str = START_MESSAGE_TYPE,
                    end_type: str = END_MESSAGE_TYPE) -> DataFrame:

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from snapflow.operators.changes import union_all
 from snapflow.plans.datasets import HISTORY, SHARD_A, SHARD_B, read_table
 from snapflow.sinks import delimited as delimited_sink
 from snapflow.sinks import files, tables
 from snapflow.sources.delimited import CTRL_A, PIPE, delimited_scan
+from snapflow.sources.escaped_text import escaped_text_scan
 from snapflow.session import scratch_database, scratch_path
 
 SHARD_A_ROWS_SQL = "SELECT * FROM adj_shard_a"
@@ -48,6 +50,14 @@ def append_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited_scan(spark, path, a.schema, PIPE)
 
 
+def write_escaped_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both shards exported as unquoted text with backslash escapes and read back."""
+    both = union_all(read_table(spark, data_dir, SHARD_A), read_table(spark, data_dir, SHARD_B))
+    path = scratch_path(spark, "escaped_text")
+    delimited_sink.write_escaped_text(both, path)
+    return escaped_text_scan(spark, path, both.schema)
+
+
 def write_parquet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history written to a Parquet directory (replacing it) and read back."""
     path = scratch_path(spark, "parquet_snapshot")

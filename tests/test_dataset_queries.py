@@ -41,7 +41,10 @@ CASES = [
     (Fl.pair_events_tail_flight, Fl.PAIRS_TAIL_FLIGHT_SQL),
     (Fl.pair_events_max_gap, Fl.PAIRS_MAX_GAP_SQL),
     (Fl.enrich_join, Fl.ENRICHED_SQL),
+    (Fl.current_flights, Fl.CURRENT_FLIGHTS_SQL),
     (Fl.merge_audit_counts, Fl.MERGE_AUDIT_SQL),
+    (A.repair_history, A.REPAIRED_HISTORY_SQL),
+    (S.write_escaped_text_round_trip, S.BOTH_SHARDS_ROWS_SQL),
     (S.pipe_delimited_round_trip, S.SHARD_A_ROWS_SQL),
     (S.ctrl_a_delimited_round_trip, S.SHARD_B_ROWS_SQL),
     (S.append_delimited, S.BOTH_SHARDS_ROWS_SQL),
