@@ -223,6 +223,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens")
 def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts and digests of the tokens and of the decoded bytes for the whole ``documents`` table."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    coded = decode(encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).drop("text"), ranks)
+    # The tokens are written first, so that no task needs a worker that encodes and one that decodes at once.
+    tokens = stored(encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).drop("text"), "tokens")
+    coded = decode(tokens, ranks)
     return coded.select("doc_id", F.floor(F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
                         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
