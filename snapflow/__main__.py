@@ -3,6 +3,9 @@
 Examples (``python -m snapflow`` locally, or ``spark-submit --py-files
 snapflow.zip snapflow/__main__.py`` on a cluster)::
 
+    python -m snapflow initial-load --source /landing/shard_a.parquet \\
+        --table warehouse.adj_history --location /warehouse/adj_history
+
     python -m snapflow incremental-load \\
         --source /landing/shard_a.parquet --source /landing/shard_b.parquet \\
         --history warehouse.adj_history --staging /shared/staging/run-42
@@ -13,12 +16,12 @@ snapflow.zip snapflow/__main__.py`` on a cluster)::
     python -m snapflow word-count --input /landing/lines --sink /out/counts \\
         --checkpoint /shared/checkpoints/counts
 
-``--history`` is a catalog table name, or a Parquet directory, which is then
-registered as a table for the run.
+``--history`` and ``--staged`` are catalog table names, or Parquet
+directories, which are then registered as tables for the run.
 
 Sources are Parquet paths and, with ``--jdbc-url``, a table read from each
 database URL given; all of them are loaded.  Staging and checkpoint paths must be on storage every
-executor can reach.
+executor can reach.  Each job but the stream prints its row counts as JSON.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ import json
 import uuid
 from contextlib import contextmanager
 
+from snapflow.operators.changes import union_all
 from snapflow.plans import change_capture, reconcile
 from snapflow.session import build_session
 from snapflow.sources.jdbc import jdbc_scan
@@ -61,60 +65,133 @@ def _history_table(spark, value: str):
         spark.sql(f"DROP TABLE {name}")
 
 
-def main(argv=None) -> None:
+def _outcomes(rows) -> dict[str, int]:
+    return {r[0]: r[1] for r in rows.groupBy(reconcile.OUTCOME).count().collect()}
+
+
+def initial_load(spark, args):
+    loaded = change_capture.initial_load(spark, _sources(spark, args), args.table, args.location)
+    return {"loaded": loaded.count()}
+
+
+def initial_export(spark, args):
+    return {"exported": change_capture.initial_export(_sources(spark, args), args.output).count()}
+
+
+def incremental_load(spark, args):
+    with _history_table(spark, args.history) as history:
+        out = change_capture.incremental_load(spark, _sources(spark, args), history, args.staging, dense=args.dense)
+    return {"appended": out.count()}
+
+
+def incremental_export(spark, args):
+    with _history_table(spark, args.history) as history:
+        out = change_capture.incremental_export(spark, _sources(spark, args), history, args.landing,
+                                                args.out_table, args.output)
+        return {"exported": out.count()}
+
+
+def extract_upserts(spark, args):
+    with _history_table(spark, args.staged) as staged:
+        out = change_capture.extract_upserts(spark, union_all(*_sources(spark, args)), spark.table(staged),
+                                             args.snapshot_table, args.out_table)
+    return {"upserts": out.count()}
+
+
+def conformed_diff(spark, args):
+    with _history_table(spark, args.history) as history:
+        out = change_capture.conformed_diff(spark, union_all(*_sources(spark, args)), spark.table(history),
+                                            args.out_table)
+    return {"new": out.count()}
+
+
+def repair_history(spark, args):
+    with _history_table(spark, args.history) as history:
+        out = change_capture.repair_history(spark, spark.table(history), args.out_table)
+    return {"rows": out.count()}
+
+
+def merge(spark, args):
+    with _history_table(spark, args.history) as history:
+        return _outcomes(reconcile.merge_into_history(
+            spark, spark.read.parquet(args.feed), history, args.staging, exact=args.exact,
+            windowed=args.windowed, symmetric=args.strict, strict_keys=args.strict))
+
+
+def reconcile_with_logs(spark, args):
+    with _history_table(spark, args.history) as history:
+        return _outcomes(reconcile.reconcile_with_logs(
+            spark, spark.read.parquet(args.feed), spark.read.parquet(args.messages), history, args.staging,
+            symmetric=args.strict, strict_keys=args.strict))
+
+
+def current_flights(spark, args):
+    with _history_table(spark, args.history) as history:
+        out = reconcile.save_current_flights(spark, spark.table(history), args.out_table)
+    return {"flights": out.count()}
+
+
+def word_count(spark, args):
+    schema = spark.read.parquet(args.input).schema
+    lines = spark.readStream.schema(schema).parquet(args.input)
+    stream_word_count(lines, args.sink, args.checkpoint, available_now=args.available_now,
+                      show_rows=args.show_rows).awaitTermination()
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snapflow")
     sub = parser.add_subparsers(dest="command", required=True)
 
-    load = sub.add_parser("incremental-load", help="append new and changed rows to a history")
-    load.add_argument("--source", action="append", default=[])
-    load.add_argument("--jdbc-url", action="append", default=[])
-    load.add_argument("--jdbc-table")
-    load.add_argument("--jdbc-properties", help="JSON object of connection properties")
-    load.add_argument("--partition-column")
-    load.add_argument("--lower-bound", type=int)
-    load.add_argument("--upper-bound", type=int)
-    load.add_argument("--num-partitions", type=int)
-    load.add_argument("--history", required=True)
-    load.add_argument("--staging", required=True)
-    load.add_argument("--dense", action="store_true")
-
-    merge = sub.add_parser("merge", help="merge a flight feed into flight history")
-    merge.add_argument("--feed", required=True)
-    merge.add_argument("--history", required=True)
-    merge.add_argument("--staging", required=True)
-    merge.add_argument("--exact", action="store_true")
-    merge.add_argument("--windowed", action="store_true")
-    merge.add_argument("--strict", action="store_true",
-                       help="compare key parts separately and bound the tolerance both ways")
-
-    count = sub.add_parser("word-count", help="per-second word counts of a line stream")
-    count.add_argument("--input", required=True)
-    count.add_argument("--sink", required=True)
-    count.add_argument("--checkpoint", required=True)
+    sources = argparse.ArgumentParser(add_help=False)
+    sources.add_argument("--source", action="append", default=[])
+    sources.add_argument("--jdbc-url", action="append", default=[])
+    sources.add_argument("--jdbc-table")
+    sources.add_argument("--jdbc-properties", help="JSON object of connection properties")
+    sources.add_argument("--partition-column")
+    sources.add_argument("--lower-bound", type=int)
+    sources.add_argument("--upper-bound", type=int)
+    sources.add_argument("--num-partitions", type=int)
+
+    def job(run, text: str, *required: str, reads_sources: bool = False) -> argparse.ArgumentParser:
+        command = sub.add_parser(run.__name__.replace("_", "-"), help=text,
+                                 parents=[sources] if reads_sources else [])
+        for name in required:
+            command.add_argument(f"--{name}", required=True)
+        command.set_defaults(run=run)
+        return command
+
+    job(initial_load, "start a numbered history from the sources", "table", "location", reads_sources=True)
+    job(initial_export, "number the source rows and export them as text", "output", reads_sources=True)
+    job(incremental_load, "append new and changed rows to a history", "history", "staging",
+        reads_sources=True).add_argument("--dense", action="store_true")
+    job(incremental_export, "export new and changed rows as a table and as text",
+        "history", "landing", "out-table", "output", reads_sources=True)
+    job(extract_upserts, "save the source rows that a staging table lacks",
+        "staged", "snapshot-table", "out-table", reads_sources=True)
+    job(conformed_diff, "save the source rows that a history lacks, typed like it",
+        "history", "out-table", reads_sources=True)
+    job(repair_history, "save a history with each row once, under its own number", "history", "out-table")
+
+    strict = "compare key parts separately and bound the tolerance both ways"
+    merging = job(merge, "merge a flight feed into flight history", "feed", "history", "staging")
+    merging.add_argument("--exact", action="store_true")
+    merging.add_argument("--windowed", action="store_true")
+    merging.add_argument("--strict", action="store_true", help=strict)
+    job(reconcile_with_logs, "merge a feed, then enrich flights from the message log",
+        "feed", "messages", "history", "staging").add_argument("--strict", action="store_true", help=strict)
+    job(current_flights, "save the newest version of every flight", "history", "out-table")
+
+    count = job(word_count, "per-second word counts of a line stream", "input", "sink", "checkpoint")
     count.add_argument("--available-now", action="store_true")
-    count.add_argument("--show-rows", type=int, default=0,
-                       help="print the first rows of each written batch")
-
-    args = parser.parse_args(argv)
-    spark = build_session(f"snapflow-{args.command}")
-    if args.command == "incremental-load":
-        with _history_table(spark, args.history) as history:
-            out = change_capture.incremental_load(spark, _sources(spark, args), history,
-                                                  args.staging, dense=args.dense)
-        print(json.dumps({"appended": out.count()}))
-    elif args.command == "merge":
-        with _history_table(spark, args.history) as history:
-            out = reconcile.merge_into_history(
-                spark, spark.read.parquet(args.feed), history, args.staging, exact=args.exact,
-                windowed=args.windowed, symmetric=args.strict, strict_keys=args.strict)
-        counts = {r[0]: r[1] for r in out.groupBy(reconcile.OUTCOME).count().collect()}
+    count.add_argument("--show-rows", type=int, default=0, help="print the first rows of each written batch")
+    return parser
+
+
+def main(argv=None) -> None:
+    args = _parser().parse_args(argv)
+    counts = args.run(build_session(f"snapflow-{args.command}"), args)
+    if counts is not None:
         print(json.dumps(counts))
-    else:
-        schema = spark.read.parquet(args.input).schema
-        lines = spark.readStream.schema(schema).parquet(args.input)
-        query = stream_word_count(lines, args.sink, args.checkpoint,
-                                  available_now=args.available_now, show_rows=args.show_rows)
-        query.awaitTermination()
 
 
 if __name__ == "__main__":
