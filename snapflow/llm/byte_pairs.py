@@ -15,6 +15,7 @@ import heapq
 import json
 import os
 import re
+import struct
 import sys
 import unicodedata
 from collections import Counter
@@ -31,7 +32,9 @@ from .tables import read_table, stored
 RANK_FILE = "byte_bpe_50k.tiktoken"
 FREQUENT_WORDS = 50_000
 LONGEST_FOLDED = 32
+LONGEST_SCANNED = 64
 COUNTED_AT_ONCE = 100_000
+REMEMBERED_WORDS = 200_000
 READ_AT_ONCE = 500
 FOLDING_TASKS = 6
 RANK_SECTIONS = 1 << 14
@@ -87,6 +90,28 @@ def values_of(column: pa.Array) -> Iterator[str | bytes | None]:
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Tokens of one word: the neighbours of lowest rank merge first, the leftmost of equals."""
+    if word in ranks:
+        return [ranks[word]]
+    return (merge_by_scan if len(word) <= LONGEST_SCANNED else merge_by_queue)(word, ranks)
+
+
+def merge_by_scan(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Looks through all neighbours before each merge, which is quickest for short words."""
+    rank, never = ranks.get, sys.maxsize
+    cuts = list(range(len(word) + 1))
+    joined = [rank(word[i:i + 2], never) for i in range(len(word) - 1)]
+    while joined and (best := min(joined)) != never:
+        at = joined.index(best)
+        del cuts[at + 1], joined[at]
+        if at < len(joined):
+            joined[at] = rank(word[cuts[at]:cuts[at + 2]], never)
+        if at:
+            joined[at - 1] = rank(word[cuts[at - 1]:cuts[at + 1]], never)
+    return [ranks[word[start:stop]] for start, stop in zip(cuts, cuts[1:])]
+
+
+def merge_by_queue(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Keeps the neighbours in a queue, so that the time stays in proportion to very long words."""
     size = len(word)
     # Where the piece that starts at a place ends (0: none starts there), and where the one before starts.
     end, before = [*range(1, size + 1), size], list(range(-1, size))
@@ -181,7 +206,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", most: i
     frequent = frequent_words(docs.select(F.col(f"`{text}`").alias("text")), most)
     # Each task unpacks the rank map once, which takes longer than thousands of words.
     folded = frequent.repartition(FOLDING_TASKS).select("word", folded_tokens(F.col("word"), rank).alias("tokens")).toPandas()
-    as_bytes = lambda tokens: np.asarray(tokens, dtype="<u4").tobytes()
+    as_bytes = lambda tokens: struct.pack(f"<{len(tokens)}I", *tokens)
     known = docs.sparkSession.sparkContext.broadcast((
         {bytes(w).decode(): as_bytes(t) for w, t in zip(folded["word"], folded["tokens"])}, ranks))
 
@@ -193,7 +218,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", most: i
 
         class Words(dict):
             def __missing__(self, word: str) -> bytes:
-                if len(self) > len(frequent) + COUNTED_AT_ONCE:
+                if len(self) > len(frequent) + REMEMBERED_WORDS:
                     self.clear()
                     self.update(frequent)
                 tokens = self[word] = as_bytes(merge_word(word.encode(), all_ranks))

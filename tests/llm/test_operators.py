@@ -242,6 +242,14 @@ def test_byte_pairs_round_trip(odd, empty):
     assert byte_pairs.encode(empty, ranks).count() == 0
 
 
+def test_short_and_long_words_merge_alike():
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE))
+    r = random.Random(5)
+    for size in [0, 1, 2, 3, 9, 30, 64, 65, 200] * 20:
+        word = bytes(r.choices("aetions é".encode(), k=size))
+        assert byte_pairs.merge_by_scan(word, ranks) == byte_pairs.merge_by_queue(word, ranks)
+
+
 def test_blocks_reach_aliases_unless_allowed(spark):
     pages = [(1, "http://A.net/es/x?q"), (2, "https://b.org/y#top"), (3, "http://www.example.com/en/1"), (4, "http://c.org/"),
              (5, None), (6, "no address"), (7, "http://example.com/en/"), (8, "http://notexample.com/en/")]
