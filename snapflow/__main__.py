@@ -133,7 +133,7 @@ def current_flights(spark, args):
 
 def word_count(spark, args):
     schema = spark.read.parquet(args.input).schema
-    lines = spark.readStream.schema(schema).parquet(args.input)
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", args.max_files).parquet(args.input)
     stream_word_count(lines, args.sink, args.checkpoint, available_now=args.available_now,
                       show_rows=args.show_rows).awaitTermination()
 
@@ -183,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
 
     count = job(word_count, "per-second word counts of a line stream", "input", "sink", "checkpoint")
     count.add_argument("--available-now", action="store_true")
+    count.add_argument("--max-files", type=int, default=1000, help="new files taken into one micro-batch at most")
     count.add_argument("--show-rows", type=int, default=0, help="print the first rows of each written batch")
     return parser
 

@@ -1,14 +1,15 @@
 """Reading fields out of JSON text payloads.
 
 The payload is parsed once per row with ``from_json`` against a schema whose
-leaves are all strings, so a JSON string gives its text unchanged, a JSON
-number gives its digits, and JSON ``null``, a missing path, or an empty,
+leaves are all strings, so a JSON string gives its text unchanged, a whole
+JSON number gives its digits (a decimal loses closing zeros), and JSON ``null``, a missing path, or an empty,
 NULL or malformed payload gives NULL without failing the job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,30 +36,22 @@ def _schema_for(paths: list[str]) -> T.StructType:
     return build(tree)
 
 
-def json_fields(payload: Column | str, paths: Mapping[str, str], root: str | None = None) -> dict[str, Column]:
-    """Columns for each ``name -> dotted.path`` read from a JSON text column.
+def extract_json_fields(df: DataFrame, column: str, paths: Mapping[str, str],
+                        root: str | None = None) -> DataFrame:
+    """Add one string column per ``name -> dotted.path`` read from JSON column ``column``.
 
-    ``root`` prefixes every path, so several fields nested under one object
-    share a single parse.
+    ``root`` prefixes every path.  The fields leave the parse as one unpacked
+    row, so later filters and joins use them without parsing again.
     """
     full = {name: (f"{root}.{path}" if root else path) for name, path in paths.items()}
-    text = payload if isinstance(payload, Column) else F.col(payload)
     # As the only item of an array, a payload with anything after its end is invalid as a whole.
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")),
+    items = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")),
                         T.ArrayType(_schema_for(list(full.values()))),
                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    parsed = F.when(F.size(items) == 1, F.get(items, F.lit(0)))
-    out = {}
-    for name, path in full.items():
-        col = parsed
-        for part in path.split("."):
-            col = col.getField(part)
-        out[name] = col
-    return out
 
+    def fields(parsed: Column) -> Column:
+        payload = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+        return F.struct(*[reduce(Column.getField, path.split("."), payload).alias(name)
+                          for name, path in full.items()])
 
-def extract_json_fields(df: DataFrame, column: str, paths: Mapping[str, str],
-                        root: str | None = None) -> DataFrame:
-    """Add one string column per ``name -> path`` read from JSON column ``column``."""
-    fields = json_fields(column, paths, root)
-    return df.select("*", *[c.alias(n) for n, c in fields.items()])
+    return df.select("*", F.inline(F.transform(F.array(items), fields)))

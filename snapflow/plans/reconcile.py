@@ -33,13 +33,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapflow.functions.ids import new_uuid
-from snapflow.functions.json_fields import json_fields
+from snapflow.functions.json_fields import extract_json_fields
 from snapflow.functions.keys import key_columns
 from snapflow.functions.times import epoch_seconds
 from snapflow.layouts import (END_MESSAGE_TYPE, FEED_COLUMNS, FLIGHT_COLUMNS,
                               FLIGHT_TARGET_ONLY, START_MESSAGE_TYPE)
 from snapflow.operators.changes import union_all
-from snapflow.operators.columns import filter_value
 from snapflow.operators.matching import enrich_join, pair_events, tolerance_join
 from snapflow.operators.versions import newest_versions
 from snapflow.operators.windows import lookback_months, lookback_seconds
@@ -351,13 +350,11 @@ def parse_messages(messages: DataFrame, root: str = MESSAGE_ROOT,
     padding matter) are kept; ``kind`` is ``start`` or ``end``.  Both kinds
     read the same field paths under ``root``.
     """
-    kept = union_all(filter_value(messages, "msg_type", start_type),
-                     filter_value(messages, "msg_type", end_type))
-    fields = json_fields("msg_data", MESSAGE_FIELDS, root)
-    return kept.select(
+    kept = messages.where(F.col("msg_type").isin(start_type, end_type)).select(
         "flight_id",
         F.when(F.col("msg_type") == start_type, F.lit("start")).otherwise(F.lit("end")).alias("kind"),
-        *[c.alias(n) for n, c in fields.items()])
+        "msg_data")
+    return extract_json_fields(kept, "msg_data", MESSAGE_FIELDS, root).drop("msg_data")
 
 
 def start_and_end_messages(messages: DataFrame, **options) -> tuple[DataFrame, DataFrame]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapflow.functions.tokens import tokenize
 from snapflow.plans.datasets import STREAM_LINES, read_table, table_path
@@ -28,6 +29,8 @@ SELECT date_trunc('second', received_at) AS batch_start, token AS word,
 FROM tok GROUP BY ALL
 """
 
+WORD_TOTALS_SQL = f"WITH tok AS ({TOKENS_SQL}) SELECT token AS word, count(*) AS count FROM tok GROUP BY ALL"
+
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every received line split into its space-separated tokens with positions."""
@@ -35,18 +38,21 @@ def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenize(lines, "value", "token", "position").select("received_at", "position", "token")
 
 
-def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the recorded stream through the streaming word count; return its counts."""
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded lines as a stream."""
     source = table_path(data_dir, STREAM_LINES)
     static = spark.read.parquet(source)
     files = static.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(source.rstrip("/")):
         # A single-file table: stream its folder, restricted to that file name.
-        lines = (spark.readStream.schema(static.schema)
-                 .option("pathGlobFilter", source.rstrip("/").rsplit("/", 1)[-1])
-                 .parquet(source.rstrip("/").rsplit("/", 1)[0]))
-    else:
-        lines = spark.readStream.schema(static.schema).parquet(source)
+        return (spark.readStream.schema(static.schema)
+                .option("pathGlobFilter", source.rstrip("/").rsplit("/", 1)[-1])
+                .parquet(source.rstrip("/").rsplit("/", 1)[0]))
+    return spark.readStream.schema(static.schema).parquet(source)
+
+
+def _counted(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """The counts of all that the stream ``lines`` holds now."""
     sink = scratch_path(spark, "word_counts")
     query = start_count(lines, sink, scratch_path(spark, "word_counts_checkpoint"),
                         available_now=True)
@@ -54,3 +60,18 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     if query.exception() is not None:
         raise query.exception()
     return read_word_counts(spark, sink)
+
+
+def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the recorded stream through the streaming word count; return its counts."""
+    return _counted(spark, _line_stream(spark, data_dir))
+
+
+def stream_word_count_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines under the second in which they are taken in; return each word's total.
+
+    The second is that of the micro-batch, which its checkpoint keeps, so a
+    micro-batch that is run again writes under the same second.
+    """
+    lines = _line_stream(spark, data_dir).select(F.current_timestamp().alias("received_at"), "value")
+    return _counted(spark, lines).groupBy("word").agg(F.sum("count").alias("count"))

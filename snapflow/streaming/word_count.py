@@ -3,9 +3,11 @@
 Counts never carry over between batches: a batch is every line received
 within one whole second, and each batch reports its own counts.  The job is
 stateless.  Each micro-batch counts its lines per (second, word) and writes
-the counts under its micro-batch id, replacing any earlier attempt of the
-same micro-batch, so a replay after a failure neither loses nor doubles a
-batch.  When the source delivers lines of one second in several
+the counts, with their second, under the hour and its own id, replacing any
+earlier attempt of the same micro-batch, so a replay after a failure neither
+loses nor doubles a batch.  (A replay of recorded lines holds thousands of
+seconds in one micro-batch; a folder for each would take longer than the
+counting.)  When the source delivers lines of one second in several
 micro-batches, :func:`read_word_counts` adds their partial counts.
 
 Live sources deliver lines as they arrive (a socket, or files landing in a
@@ -25,7 +27,9 @@ from snapflow.functions.tokens import tokenize
 BATCH_START = "batch_start"
 WORD = "word"
 COUNT = "count"
+HOUR = "hour"
 MICRO_BATCH = "micro_batch"
+WRITTEN = f"{BATCH_START} timestamp, {WORD} string, {COUNT} bigint, {HOUR} string, {MICRO_BATCH} bigint"
 
 
 def text_stream(spark: SparkSession, fmt: str = "socket",
@@ -54,14 +58,23 @@ def batch_word_counts(lines: DataFrame, time_col: str = "received_at",
             .agg(F.count(F.lit(1)).alias(COUNT)))
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(folder) and len(files.listStatus(folder)) > 0
+
+
 def _batch_writer(sink_path: str, time_col: str, value_col: str, show_rows: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch_word_counts(batch, time_col, value_col)
-        target = f"{sink_path.rstrip('/')}/{MICRO_BATCH}={batch_id}"
-        counts.write.mode("overwrite").parquet(target)
+        # Replaces only the folders of this micro-batch.
+        (counts.withColumn(HOUR, F.date_format(BATCH_START, "yyyy-MM-dd-HH")).withColumn(MICRO_BATCH, F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(HOUR, MICRO_BATCH).parquet(sink_path))
         if show_rows:
             # An operator's glance at the batch: only the first rows reach the driver.
-            batch.sparkSession.read.parquet(target).show(show_rows, truncate=False)
+            (batch.sparkSession.read.schema(WRITTEN).parquet(sink_path).where(F.col(MICRO_BATCH) == batch_id)
+             .select(BATCH_START, WORD, COUNT).show(show_rows, truncate=False))
     return write
 
 
@@ -76,7 +89,13 @@ def stream_word_count(lines: DataFrame, sink_path: str, checkpoint_path: str,
     directory is replaced.  ``available_now`` processes what is available and
     stops, which suits replays.  ``show_rows`` prints the first rows of each
     written batch on the driver's console.
+
+    Micro-batches are numbered by their checkpoint, so a sink that holds the
+    counts of another checkpoint is refused.
     """
+    spark = lines.sparkSession
+    if _has_files(spark, sink_path) and not _has_files(spark, checkpoint_path):
+        raise ValueError(f"{sink_path} holds counts, but {checkpoint_path} is new: use a fresh sink or the old checkpoint")
     writer = (lines.writeStream
               .foreachBatch(_batch_writer(sink_path, time_col, value_col, show_rows))
               .option("checkpointLocation", checkpoint_path))
@@ -91,6 +110,6 @@ def stream_word_count(lines: DataFrame, sink_path: str, checkpoint_path: str,
 
 def read_word_counts(spark: SparkSession, sink_path: str) -> DataFrame:
     """The counts written by :func:`stream_word_count`: one row per (batch_start, word)."""
-    written = spark.read.parquet(sink_path)
+    written = spark.read.schema(WRITTEN).parquet(sink_path)
     return (written.groupBy(BATCH_START, WORD)
             .agg(F.sum(COUNT).cast("bigint").alias(COUNT)))

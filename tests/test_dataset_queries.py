@@ -54,6 +54,7 @@ CASES = [
     (S.replace_table, S.SHARD_B_ROWS_SQL),
     (L.tokenize_lines, L.TOKENS_SQL),
     (L.stream_word_count, L.WORD_COUNTS_SQL),
+    (L.stream_word_count_live, L.WORD_TOTALS_SQL),
 ]
 
 

@@ -286,7 +286,15 @@ def test_stream_counts_per_batch_and_resumes(spark):
     q.awaitTermination()
     got = sorted((int(r[0].timestamp()), r[1], r[2]) for r in read_word_counts(spark, sink).collect())
     assert got == [(1000, "a", 2), (1000, "b", 1), (1001, "a", 1), (1001, "c", 1)]
-    assert len([d for d in os.listdir(sink) if d.startswith("micro_batch=")]) == 2
+    assert sorted(os.listdir(f"{sink}/hour=1970-01-01-00")) == ["micro_batch=0", "micro_batch=1"]
+    # More lines of a second that is already written add to it; another checkpoint is refused.
+    time.sleep(1)
+    second.coalesce(1).write.parquet(f"{src}/f3")
+    stream_word_count(spark.readStream.schema(schema).parquet(f"{src}/*"), sink, ckpt, available_now=True).awaitTermination()
+    got = sorted((int(r[0].timestamp()), r[1], r[2]) for r in read_word_counts(spark, sink).collect())
+    assert got == [(1000, "a", 2), (1000, "b", 1), (1001, "a", 2), (1001, "c", 2)]
+    with pytest.raises(ValueError):
+        stream_word_count(lines, sink, f"{root}/new", available_now=True)
 
 
 ADJ = "k int, v string, q int"

@@ -72,6 +72,9 @@ def test_invalid_payloads_give_null(spark):
             ('{"a": {"b": "x"}}, {"a": 1}',), ("",), (None,)]
     out = extract_json_fields(spark.createDataFrame(rows, "j string"), "j", {"b": "a.b"})
     assert [r["b"] for r in out.select("b").collect()] == ["x", None, None, None, None, None]
+    # Filters on the fields use what was parsed.
+    plan = out.where("b > 'a' AND b < 'z'").select("b")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
 
 
 def test_strict_conversion_never_changes_a_number(spark):
