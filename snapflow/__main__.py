@@ -32,7 +32,7 @@ import uuid
 from contextlib import contextmanager
 
 from snapflow.operators.changes import union_all
-from snapflow.plans import change_capture, reconcile
+from snapflow.plans import change_capture, message_audit, reconcile
 from snapflow.session import build_session
 from snapflow.sources.jdbc import jdbc_scan
 from snapflow.streaming.word_count import stream_word_count
@@ -131,6 +131,11 @@ def current_flights(spark, args):
     return {"flights": out.count()}
 
 
+def audit_messages(spark, args):
+    return _outcomes(message_audit.audit_messages(spark, spark.read.parquet(args.messages),
+                                                  spark.read.parquet(args.history), args.quarantine_table))
+
+
 def word_count(spark, args):
     schema = spark.read.parquet(args.input).schema
     lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", args.max_files).parquet(args.input)
@@ -181,6 +186,9 @@ def _parser() -> argparse.ArgumentParser:
         "feed", "messages", "history", "staging").add_argument("--strict", action="store_true", help=strict)
     job(current_flights, "save the newest version of every flight", "history", "out-table")
 
+    job(audit_messages, "count what becomes of the log's messages and save the unreadable ones",
+        "messages", "history", "quarantine-table")
+
     count = job(word_count, "per-second word counts of a line stream", "input", "sink", "checkpoint")
     count.add_argument("--available-now", action="store_true")
     count.add_argument("--max-files", type=int, default=1000, help="new files taken into one micro-batch at most")

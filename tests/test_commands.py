@@ -82,6 +82,14 @@ def test_flights(spark, run, copied, tmp_path):
     assert spark.read.parquet(history).count() == stored + sum(found.values()) - found.get("unmatched", 0)
 
 
+def test_message_audit(spark, run):
+    quarantine = _fresh("q")
+    found = run("audit-messages", "--messages", _given("flight_messages"), "--history", _given("flight_history"),
+                "--quarantine-table", quarantine)
+    assert sum(found.values()) == read_table(spark, dataset("odd"), "flight_messages").count()
+    assert spark.table(quarantine).count() == found["unreadable"]
+
+
 def test_word_count(spark, copied, tmp_path):
     main(["word-count", "--input", copied("stream_lines"), "--sink", f"{tmp_path}/counts",
           "--checkpoint", f"{tmp_path}/checkpoint", "--available-now"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from snapflow.plans import message_audit
 from snapflow.plans import adjustments as A
 from snapflow.plans import flights as Fl
 from snapflow.plans import storage as S
@@ -53,6 +54,7 @@ CASES = [
     (S.save_table_once, S.SHARD_A_ROWS_SQL),
     (S.replace_table, S.SHARD_B_ROWS_SQL),
     (L.tokenize_lines, L.TOKENS_SQL),
+    (message_audit.audit_log_messages, message_audit.MESSAGE_OUTCOMES_SQL),
     (L.stream_word_count, L.WORD_COUNTS_SQL),
     (L.stream_word_count_live, L.WORD_TOTALS_SQL),
 ]
