@@ -127,8 +127,15 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents in which no language is recognised."""
-    judged = identify(docs, fit_languages(docs))
+    """``docs`` without the documents in which no language is recognised.
+
+    Without labels there is no model to recognise one; then only null texts
+    and those without a letter are dropped.
+    """
+    model = fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify(docs, model)
     return judged.where(F.col("lang_pred") != UNKNOWN).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

@@ -216,6 +216,14 @@ def test_language_on_held_out_texts(spark, odd, empty):
     assert language.fit_languages(empty) is None and language.identify(odd, None).where("lang_pred <> 'und'").count() == 0
 
 
+def test_unlabelled_texts_are_kept(spark, odd):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string")).union(
+        spark.createDataFrame([(100, "12 + 3", None, None, None), (101, "日本", None, None, None)], SCHEMA))
+    kept = language.keep_identified(unlabelled)
+    assert kept.columns == unlabelled.columns
+    assert sorted(by_id(kept)) == [*range(3, len(ODD_TEXTS)), 101]
+
+
 def test_toxicity_on_held_out_texts(spark, odd, empty):
     # Invented insults: words that start with "grumf".
     def text(i):
