@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from .tables import WHITE, read_table, stored
 
 MAX_SHARE = 0.1
-MIN_PAGES = 10
+# Two pages can share a line by chance or be versions of one text.
+MIN_PAGES = 3
 
 
 def _line_keys(text: Column) -> Column:

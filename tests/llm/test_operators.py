@@ -104,6 +104,12 @@ def test_boilerplate_goes_only_from_its_site(spark, empty):
     assert line_dedup.drop_boilerplate(empty).count() == 0
 
 
+def test_small_sites_lose_their_boilerplate(spark):
+    texts = [f"menu\n{made(i, 5)}" if i < 3 else f"twice\n{made(i, 5)}" if i < 5 else made(i, 5) for i in range(9)]
+    out = by_id(line_dedup.drop_boilerplate(spark.createDataFrame([(i, t, None, "a", None) for i, t in enumerate(texts)], SCHEMA)))
+    assert [out[i]["text"] for i in range(9)] == [t.removeprefix("menu\n") for t in texts]
+
+
 def test_bounds_pad_least():
     r = random.Random(3)
     lengths = sorted(r.sample(range(1, 60), 9))
