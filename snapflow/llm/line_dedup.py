@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from .tables import WHITE, read_table, stored
 
-MAX_SHARE = 0.1
+# Ordinary lines stay below 5 % of a large site's pages, menus and licences are on 8 % or more.
+MAX_SHARE = 0.06
 # Two pages can share a line by chance or be versions of one text.
 MIN_PAGES = 3
 

@@ -110,6 +110,12 @@ def test_small_sites_lose_their_boilerplate(spark):
     assert [out[i]["text"] for i in range(9)] == [t.removeprefix("menu\n") for t in texts]
 
 
+def test_ordinary_lines_stay(spark):
+    texts = [("menu\n" if i < 16 else "ordinary\n" if i < 26 else "") + made(i, 5) for i in range(200)]
+    out = by_id(line_dedup.drop_boilerplate(spark.createDataFrame([(i, t, None, "a", None) for i, t in enumerate(texts)], SCHEMA)))
+    assert [out[i]["text"] for i in range(200)] == [t.removeprefix("menu\n") for t in texts]
+
+
 def test_bounds_pad_least():
     r = random.Random(3)
     lengths = sorted(r.sample(range(1, 60), 9))
