@@ -5,7 +5,9 @@ text: symbols, repeated passages, repeated lines and shouted words.  For every
 length class the lowest cutoff of each share is taken whose rate of wrongly
 rejected good documents is below a limit, by an exact binomial test on the
 labelled documents.  The confidence is divided by the number of tests, so all
-chosen cutoffs hold together.  A class with too few labels gets no cutoff.
+chosen cutoffs hold together.  A class with too few labels for that gets
+cutoffs that reject none of its good documents, for as many shares as their
+number can prove: one from 86 documents on, all four from about 200.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
+# With few labels the first ones get their cutoffs first.
 SHARES = ("symbols", "repeats", "lines", "shouts")
 # Word counts at which a new length class starts.
 LENGTH_CLASSES = (100, 300, 1000)
@@ -109,7 +112,8 @@ def proven_cutoffs(good: DataFrame, max_false_rejection: float = MAX_FALSE_REJEC
     With probability ``1 - risk`` no class loses more than
     ``max_false_rejection`` of its good documents to all cutoffs together.
     """
-    tests = len(SHARES) * (len(LENGTH_CLASSES) + 1) * CUTOFFS
+    classes = len(LENGTH_CLASSES) + 1
+    tests = len(SHARES) * classes * CUTOFFS
     bins = (good.select("length_class", F.explode(F.create_map(*[x for s in SHARES for x in (F.lit(s), F.col(s))]))
                         .alias("share", "cutoff"))
             .groupBy("length_class", "share", "cutoff").agg(F.count(F.lit(1)).alias("n")))
@@ -125,7 +129,11 @@ def proven_cutoffs(good: DataFrame, max_false_rejection: float = MAX_FALSE_REJEC
     # More rejections than the rate allows on average can prove nothing.
     proven = (F.col("rejected") < F.col("good") * rate) & (
         binomial_tail(F.col("rejected"), F.col("good"), rate) <= risk / tests)
-    return tested.where(proven).groupBy("length_class", "share").agg(F.min("cutoff").alias("cutoff"))
+    # The regions beyond the largest values of k shares hold as much as k random gaps between good documents.
+    # Where the test above proves anything, it also proves these cutoffs or lower ones, so the risks do not add up.
+    earlier = F.array_position(F.array(*map(F.lit, SHARES)), F.col("share")) - 1
+    unharmed = (F.col("rejected") == 0) & (binomial_tail(earlier, F.col("good"), max_false_rejection) <= risk / classes)
+    return tested.where(proven | unharmed).groupBy("length_class", "share").agg(F.min("cutoff").alias("cutoff"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

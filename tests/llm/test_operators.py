@@ -191,6 +191,15 @@ def test_binomial_bound_and_cutoffs(spark, odd, empty):
     assert quality.judge_quality(empty, labels).count() == 0
 
 
+def test_few_labels_prove_some_cutoffs(spark):
+    good = lambda n: spark.range(n).select(F.lit(3).alias("length_class"), *[
+        F.when(F.col("id") == 0, at).otherwise(0).cast("bigint").alias(s) for at, s in enumerate(quality.SHARES)])
+    found = lambda n: {r["share"]: r["cutoff"] for r in quality.proven_cutoffs(good(n)).collect()}
+    assert found(85) == {}
+    assert found(86) == {"symbols": 0}
+    assert found(200) == {"symbols": 0, "repeats": 1, "lines": 2, "shouts": 3}
+
+
 def test_pseudonyms_keep_format_and_links(spark, odd):
     # Invented personal data.
     text = ("a.b@mail.example.com 4539578763621486 4539-5787-6362-1486 4539578763621487 +1 (555) 555-5657 132.201.103.247\n"
