@@ -1,7 +1,7 @@
 """URL filtering by host and path rules that also reach redirects and canonical links.
 
-Addresses that redirect to each other or name each other as canonical are one
-page under several names.  They form connected components, and a block of one
+Addresses that redirect to each other, name each other as canonical or differ
+only in how they are written are one page under several names.  They form connected components, and a block of one
 address blocks the others too, except those that a rule allows by itself.
 """
 
@@ -10,15 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .tables import read_table, stored
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
 
+# Parameters that tell where a visitor came from and do not change the page.
+TRACKING = r"^(?:utm_\w+|gclid|dclid|fbclid|msclkid|yclid|mc_cid|mc_eid)(?:=|$)"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -70,6 +74,23 @@ def without_fragment(url: Column) -> Column:
     return F.regexp_replace(url, r"(?s)#.*$", "")
 
 
+def _plain_address(url: Column) -> Column:
+    """``url`` without scheme, ``www.`` or ``m.``, closing slash, tracking parameters and fragment."""
+    host = F.regexp_replace(url_host(url), r"^(?:www|m)\.(?=[^.]+\.)", "")
+    path = F.regexp_replace(url_path(url), r"/$", "")
+    query = F.split(F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1), "&")
+    kept = F.array_join(F.filter(query, lambda part: ~part.rlike(TRACKING)), "&")
+    return F.concat(host, path, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
+
+
+def variant_links(addresses: DataFrame, url: str = "url") -> DataFrame:
+    """``a`` and ``b``: each web address that is written in several ways, and the first of these."""
+    web = (addresses.select(without_fragment(F.col(f"`{url}`")).alias("a")).where(F.col("a").rlike("(?i)^https?://"))
+           .withColumn("plain", _plain_address(F.col("a"))))
+    several = web.groupBy("plain").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b <> last")
+    return web.join(several, "plain").where("a <> b").select("a", "b")
+
+
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule] = CRAWL_RULES, url: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` of each address.
 
@@ -92,3 +113,11 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule] = CRAWL
     return pages.join(aliases, without_fragment(own) == F.col("__alias"), "left").select(
         *kept, *[value.alias(name) for name, value in new.items()],
         F.coalesce(decided, F.when(F.col("__alias").isNotNull(), "block"), F.lit("allow")).alias("verdict"))
+
+
+def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts for the whole ``pages`` table over its declared links and the variants of each address."""
+    pages = read_table(spark, data_dir, "pages")
+    declared = stored(declared_links(pages), "declared_links")
+    variants = variant_links(pages.select("url").union(declared.select("b")))
+    return judge_urls(pages.select("page_id", "url"), declared.union(variants))

@@ -295,3 +295,15 @@ def test_declared_links(spark):
     html = '<LINK href="/main" rel="canonical"><meta http-equiv="refresh" content="0; url=https://b.org/new">'
     pages = spark.createDataFrame([("http://a.org/x?y", html), ("http://a.org/z", None)], "url string, html string")
     assert sorted(r["b"] for r in urls.declared_links(pages).collect()) == ["http://a.org/main", "https://b.org/new"]
+
+
+def test_variants_of_an_address_are_linked(spark, tmp_path):
+    same = ["http://a.net/es", "https://www.a.net/es/", "https://m.A.net/es?utm_source=feed#top", "http://a.net/es/?gclid=1"]
+    other = ["http://a.net/es?page=2", "http://b.a.net/es", "http://a.net/e", "http://m.net/", "http://net/", None, "es",
+             "http://c.org/?to=http://a.net/es/", "https://c.org/?to=http://a.net/es/"]
+    pages = spark.createDataFrame([(i, url, None) for i, url in enumerate(same + other)], "page_id int, url string, html string")
+    links = urls.variant_links(pages).collect()
+    assert {x for link in links for x in link} == {*(x.split("#")[0] for x in same), *other[-2:]}
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    verdicts = {r["page_id"]: r["verdict"] for r in urls.judge_pages(spark, str(tmp_path)).collect()}
+    assert verdicts == {i: "block" if i < len(same) else "allow" for i in range(len(same + other))}
