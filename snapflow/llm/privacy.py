@@ -23,12 +23,15 @@ SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
 CARD = r"(?<![\w.-])(?:\d{13,19}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\w)"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
-PHONE = (r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}"
-         r"|\d{3}-\d{3}-\d{4})(?![\w-])")
-DATE = r"(?<![\w./-])(?:(?:19|20)\d\d(?<dash>[-/])\d\d\k<dash>\d\d|\d\d(?<dot>[./])\d\d\k<dot>(?:19|20)\d\d)(?![\w/-]|\.\d)"
+PHONE = (r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
+         r"|\d{3}(?<part>[ .-])\d{3}\k<part>\d{4})(?![\w-])")
+# A time may follow a date.
+DATE = (r"(?<![\w./-])(?:(?:19|20)\d\d(?<dash>[-/])\d\d?\k<dash>\d\d?|\d\d?(?<dot>[./])\d\d?\k<dot>(?:19|20)\d\d)"
+        r"(?:(?=T\d\d:?\d\d)|(?![\w/-]|\.\d))")
 ANY = "|".join((MAIL, SECRET, CARD, ADDRESS, SOCIAL, PHONE, DATE))
 
-DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
+DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy",
+                "yyyy-M-d", "yyyy/M/d", "d.M.yyyy", "M/d/yyyy", "d/M/yyyy")
 FIRST_DAY = "1900-01-01"
 # The days of 1900 to 2099 are 17 times 4297.
 DAY_RANGE = (17, 4297)

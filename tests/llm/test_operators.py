@@ -218,6 +218,20 @@ def test_pseudonyms_keep_format_and_links(spark, odd):
     assert [r["text"] for r in privacy.pseudonymise(odd, "k").orderBy("doc_id").collect()] == ODD_TEXTS
 
 
+def test_other_forms_of_dates_and_phone_numbers(spark):
+    # Invented personal data.
+    texts = ["1985-03-07", "1985-03-07T10:00", "1985-3-7", "3/7/1985", "7.3.1985",
+             "555-123-4567", "555.123.4567", "555 123 4567", "(555) 123 4567"]
+    out = by_id(privacy.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "k"))
+    day, timed, *short, phone, dots, spaces, area = [out[i]["text"] for i in range(len(texts))]
+    year, month, date = day.split("-")
+    m, d = int(month), int(date)
+    assert day != texts[0] and timed == f"{day}T10:00"
+    assert short == [f"{year}-{m}-{d}", f"{m}/{d}/{year}", f"{d}.{m}.{year}"]
+    assert phone != texts[5] and dots == phone.replace("-", ".") and spaces == phone.replace("-", " ")
+    assert area == f"({phone[:3]}) {spaces[4:]}"
+
+
 def test_feistel_is_a_permutation(spark):
     made_codes = spark.range(17 * 23).select(privacy.feistel(F.col("id"), F.lit(17), F.lit(23), "k", "test"))
     assert sorted(r[0] for r in made_codes.collect()) == list(range(17 * 23))
