@@ -2,8 +2,9 @@
 
 A batch is padded to the upper bound of its length bucket.  The bucket bounds
 are chosen by dynamic programming over the histogram of all lengths so that
-the total padding is the smallest possible, and each bucket is then cut into
-batches of as many documents as the token budget holds.
+the total padding is the smallest possible up to the width of a histogram bin,
+and each bucket is then cut into batches of as many documents as the token
+budget holds.
 """
 
 from __future__ import annotations
@@ -78,9 +79,11 @@ def pack(lengths: DataFrame, length: str = "n_tokens", buckets: int = BUCKETS,
     rows = stored(lengths.select(F.struct(*columns).alias("row"), size.alias("size"),
                                  _candidate_bound(size).alias("bound")), "lengths")
     # One row per candidate bound: 512 and 256 for each further power of two.
-    histogram = sorted(rows.groupBy("bound").agg(F.count(F.lit(1)), F.sum("size")).collect())
+    # The longest length found in each is what a bucket is padded to.
+    histogram = sorted(rows.groupBy("bound").agg(F.max("size").alias("longest"), F.count(F.lit(1)), F.sum("size"))
+                       .drop("bound").collect())
     chosen = best_bounds(*(list(x) for x in zip(*histogram)), buckets) if histogram else [0]
-    bucket = F.element_at(F.filter(F.lit(chosen).cast("array<bigint>"), lambda b: b >= F.col("bound")), 1)
+    bucket = F.element_at(F.filter(F.lit(chosen).cast("array<bigint>"), lambda b: b >= F.col("size")), 1)
 
     # Rows are dealt over tasks by bucket and hash, so that a bucket with most
     # of the rows is split, and numbered where they lie; the number of rows

@@ -143,6 +143,11 @@ def test_batches_hold_the_budget(spark, odd, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_equal_lengths_need_no_padding(spark):
+    lengths = spark.range(5).select(F.lit(1001).alias("n_tokens"))
+    assert {r["bucket_length"] for r in packing.pack(lengths).collect()} == {1001}
+
+
 def test_near_duplicates_match_all_pairs(spark, odd, empty):
     found = by_id(simhash.near_duplicates(odd))
     codes = {i: int(r["fingerprint"], 16) for i, r in found.items()}
