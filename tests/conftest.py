@@ -7,6 +7,7 @@ Dataset tests read the folder named by the environment variable
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 from collections import Counter
@@ -14,11 +15,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import SparkSession
 
-from snapflow.plans.datasets import table_path
-
-TABLES = ["adj_shard_a", "adj_shard_b", "adj_history", "adj_staged", "flight_history",
-          "flight_feed", "flight_messages", "stream_lines"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -65,10 +61,9 @@ def duck_rows(sql: str, data_dir: str) -> tuple[list[str], Counter]:
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = table_path(data_dir, t)
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, Counter(tuple(_norm(v) for v in r) for r in cur.fetchall())

@@ -13,6 +13,8 @@ from snapflow.operators.columns import conform_schema
 from snapflow.operators.matching import pair_events, tolerance_join
 from snapflow.plans.change_capture import _overlap
 from snapflow.sinks.delimited import write_escaped_text
+from snapflow.plans import change_capture
+from snapflow.sinks import tables
 from snapflow.sinks.tables import create_external_table, replace_table
 from snapflow.sources.jdbc import sharded_scan
 
@@ -52,6 +54,54 @@ def test_failed_replace_keeps_the_table(spark):
     spark.sql("DROP TABLE kept_table")
 
 
+@pytest.mark.parametrize("failing", ["_new_", "nothing"])
+def test_a_failed_rename_returns_the_earlier_table(spark, monkeypatch, failing):
+    replace_table(spark.range(2), "swapped")
+    rename = tables._rename
+
+    def stopped(session, name, new_name):
+        if failing in name:
+            raise RuntimeError("rename refused")
+        rename(session, name, new_name)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, "_rename", stopped)
+        if failing == "nothing":
+            replace_table(spark.range(5), "swapped")
+        else:
+            with pytest.raises(RuntimeError, match="refused"):
+                replace_table(spark.range(5), "swapped")
+    assert spark.table("swapped").count() == (5 if failing == "nothing" else 2)
+    spark.sql("DROP TABLE swapped")
+
+
+def test_a_killed_replacement_can_be_undone(spark):
+    replace_table(spark.range(3), "cut_short")
+    spark.sql("ALTER TABLE cut_short RENAME TO cut_short_replaced_0")
+    assert tables.restore_table(spark, "cut_short") and not tables.restore_table(spark, "cut_short")
+    assert spark.table("cut_short").count() == 3
+    spark.sql("ALTER TABLE cut_short RENAME TO cut_short_replaced_0")
+    replace_table(spark.range(4), "cut_short")
+    assert spark.table("cut_short").count() == 4
+    assert [t.name for t in spark.catalog.listTables() if t.name.startswith("cut_short")] == ["cut_short"]
+    spark.sql("DROP TABLE cut_short")
+
+
+def test_a_repaired_external_history_stays_where_it_was(spark, tmp_path):
+    create_external_table(spark, "history_kept", "id BIGINT, note STRING, sequence BIGINT", f"{tmp_path}/h")
+    spark.sql("INSERT INTO history_kept VALUES (1, 'a', 5), (1, 'a', 6), (2, NULL, 5)")
+    repaired = change_capture.repair_history(spark, spark.table("history_kept"), "history_kept")
+    assert rows_of(repaired) == {(1, "a", 5): 1, (2, None, 7): 1}
+    assert spark.read.parquet(f"{tmp_path}/h").count() == 2
+    loaded = change_capture.initial_load(spark, [spark.range(3).selectExpr("id", "'x'")], "history_kept",
+                                         f"{tmp_path}/h", "id BIGINT, note STRING, sequence BIGINT")
+    assert loaded.count() == 3
+    with pytest.raises(ValueError, match="other columns"):
+        replace_table(spark.range(1), "history_kept")
+    assert spark.table("history_kept").count() == 3
+    spark.sql("DROP TABLE history_kept")
+
+
 def test_external_table_elsewhere_is_refused(spark, tmp_path):
     create_external_table(spark, "placed", "id BIGINT", f"{tmp_path}/a")
     create_external_table(spark, "placed", "id BIGINT", f"file:{tmp_path}/a")
