@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from snapflow.layouts import AUDIT_COLUMNS, HISTORY_DDL, SEQUENCE_COLUMN
 from snapflow.operators.changes import snapshot_except, union_all
 from snapflow.operators.columns import conform_schema, drop_audit_columns, drop_last_column
+from snapflow.operators.row_index import add_to_row_index, keep_in_step, rows_not_indexed
 from snapflow.operators.sequence import assign_sequence, continue_sequence
 from snapflow.operators.versions import uniquely_numbered
 from snapflow.sinks.delimited import write_delimited
+from snapflow.sinks.leases import table_lease
 from snapflow.sinks.tables import (create_external_table, insert_append, insert_overwrite,
                                    replace_table)
 from snapflow.sources.catalog import qualified_path, table_location
@@ -67,11 +69,20 @@ def initial_export(sources: Sequence[DataFrame], path: str, sep: str = PIPE) ->
     return delimited_scan(numbered.sparkSession, path, numbered.schema, sep)
 
 
+def _not_stored(snapshot: DataFrame, business: DataFrame, index_table: str | None) -> DataFrame:
+    """Distinct snapshot rows that equal no stored row, looked up in the index if there is one."""
+    if index_table is None:
+        return snapshot_except(snapshot, business)
+    keep_in_step(business, index_table)
+    return rows_not_indexed(snapshot, index_table)
+
+
 def numbered_delta(sources: Sequence[DataFrame], stored: DataFrame,
-                   order_by: Sequence[str] | None = None, dense: bool = False) -> DataFrame:
+                   order_by: Sequence[str] | None = None, dense: bool = False,
+                   index_table: str | None = None) -> DataFrame:
     """The snapshot rows not yet stored, numbered after the stored maximum (lazy)."""
     snapshot = conformed_snapshot(sources, stored)
-    delta = snapshot_except(snapshot, _business_part(stored))
+    delta = _not_stored(snapshot, _business_part(stored), index_table)
     if dense and not order_by:
         order_by = delta.columns
     return continue_sequence(stored, delta, order_by=order_by, dense=dense,
@@ -80,20 +91,31 @@ def numbered_delta(sources: Sequence[DataFrame], stored: DataFrame,
 
 def incremental_load(spark: SparkSession, sources: Sequence[DataFrame], history_table: str,
                      staging_path: str, order_by: Sequence[str] | None = None,
-                     dense: bool = False) -> DataFrame:
+                     dense: bool = False, index_table: str | None = None, wait_seconds: float = 0.0) -> DataFrame:
     """Append the new and changed snapshot rows to the history; return exactly those rows.
 
     The numbered delta is fixed at ``staging_path`` (a fresh path on shared
     storage) and then appended by position, so stored rows are never
     rewritten.  With ``dense`` (or ``order_by``) the new numbers are
     consecutive in row order; otherwise they are unique but not dense.
+
+    With ``index_table``, the name of a table that this job keeps, only the
+    snapshot is shuffled and not the history (see
+    :mod:`snapflow.operators.row_index`).  The history's lease is held
+    meanwhile, so no other load takes the same numbers; a load that finds it
+    taken waits up to ``wait_seconds`` and is then refused.
     """
-    stored = spark.table(history_table)
-    delta = numbered_delta(sources, stored, order_by=order_by, dense=dense)
-    delta.write.mode("error").parquet(staging_path)
-    fixed = spark.read.parquet(staging_path)
-    insert_append(fixed, history_table)
-    spark.catalog.refreshTable(history_table)
+    with table_lease(spark, history_table, wait_seconds) as lease:
+        spark.catalog.refreshTable(history_table)
+        stored = spark.table(history_table)
+        delta = numbered_delta(sources, stored, order_by=order_by, dense=dense, index_table=index_table)
+        delta.write.mode("error").parquet(staging_path)
+        fixed = spark.read.parquet(staging_path)
+        lease.check()
+        insert_append(fixed, history_table)
+        spark.catalog.refreshTable(history_table)
+        if index_table is not None:
+            add_to_row_index(_business_part(fixed), index_table)
     return fixed
 
 
@@ -107,7 +129,7 @@ def _overlap(spark: SparkSession, path: str, root: str | None) -> bool:
 
 def incremental_export(spark: SparkSession, sources: Sequence[DataFrame], history_table: str,
                        landing_path: str, delta_table: str, export_path: str,
-                       sep: str = PIPE, landing_sep: str = CTRL_A) -> DataFrame:
+                       sep: str = PIPE, landing_sep: str = CTRL_A, index_table: str | None = None) -> DataFrame:
     """Land the snapshot as text, diff it against the history and export the delta.
 
     The snapshot is landed as U+0001-separated text and read back typed as
@@ -115,7 +137,7 @@ def incremental_export(spark: SparkSession, sources: Sequence[DataFrame], histor
     ``delta_table`` (replaced) and numbered after the stored maximum as
     delimited files at ``export_path`` (overwritten).  The history is not
     changed, and neither path may hold or lie inside the history's own location.
-    Returns the numbered delta as read back from ``export_path``.
+    ``index_table`` is that of :func:`incremental_load`.  Returns the numbered delta as read back from ``export_path``.
     """
     stored = spark.table(history_table)
     location = table_location(spark, history_table)
@@ -125,7 +147,7 @@ def incremental_export(spark: SparkSession, sources: Sequence[DataFrame], histor
     business = _business_part(stored)
     write_delimited(union_all(*sources), landing_path, landing_sep, mode="overwrite")
     landed = delimited_scan(spark, landing_path, business.schema, landing_sep)
-    replace_table(snapshot_except(landed, business), delta_table)
+    replace_table(_not_stored(landed, business, index_table), delta_table)
     numbered = continue_sequence(stored, spark.table(delta_table), column=stored.columns[-1])
     write_delimited(numbered, export_path, sep, mode="overwrite")
     return delimited_scan(spark, export_path, numbered.schema, sep)
@@ -157,13 +179,15 @@ def repair_history(spark: SparkSession, stored: DataFrame, out_table: str) -> Da
 
 
 def conformed_diff(spark: SparkSession, source: DataFrame, stored: DataFrame,
-                   out_table: str, drop: Sequence[str] = (SEQUENCE_COLUMN,)) -> DataFrame:
+                   out_table: str, drop: Sequence[str] = (SEQUENCE_COLUMN,),
+                   index_table: str | None = None) -> DataFrame:
     """Give the source the stored names and types, subtract the stored rows, replace ``out_table``.
 
     Column counts are checked before any cast, and a value that does not
-    convert fails the job.  Returns the output table.
+    convert fails the job.  ``index_table`` is that of :func:`incremental_load`.
+    Returns the output table.
     """
     target = drop_audit_columns(stored, drop)
     conformed = conform_schema(source, target.schema)
-    replace_table(snapshot_except(conformed, target), out_table)
+    replace_table(_not_stored(conformed, target, index_table), out_table)
     return spark.table(out_table)

@@ -18,14 +18,15 @@ serve both cases.  Pairs come from inner joins, which adaptive execution can
 split when one key holds much of the data; whether a feed row matched at
 all is read from a per-key summary of the history.
 
-History is append-only, so merges add versions and are not idempotent: every
-stored version in the window matches again on a rerun.  Generated ids are
-fixed by writing the classified rows once before anything is appended.
+History is append-only, so merges add versions: every stored version in the
+window matches again in a later merge.  Each run therefore keeps a record of
+its steps (see :mod:`snapflow.sinks.runs`), and repeating a stopped run adds
+each version once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -42,7 +43,9 @@ from snapflow.operators.changes import union_all
 from snapflow.operators.matching import enrich_join, pair_events, tolerance_join
 from snapflow.operators.versions import newest_versions
 from snapflow.operators.windows import lookback_months, lookback_seconds
-from snapflow.sinks.tables import insert_append, replace_table
+from snapflow.sinks.leases import table_lease
+from snapflow.sinks.runs import Run
+from snapflow.sinks.tables import replace_table
 
 UPDATE = "update"
 INSERT = "insert"
@@ -288,11 +291,16 @@ def merge_feed(feed: DataFrame, target: DataFrame, *, exact: bool = False,
     return _union_or_parts([merge_rows(p) for p in parts], as_parts)
 
 
-def write_parts(parts: list[DataFrame], path: str) -> DataFrame:
-    """Write each part to a fresh ``path`` in turn and read the whole folder back."""
-    for i, part in enumerate(parts):
-        part.write.mode("error" if i == 0 else "append").parquet(path)
-    return parts[0].sparkSession.read.schema(parts[0].schema).parquet(path)
+def _fixed_parts(run: Run, step: str, parts: Callable[[], list[DataFrame]]) -> DataFrame:
+    """The union of ``parts``, each written by itself, so that its join can be split on a hot key."""
+    made: list[DataFrame] = []
+
+    def part(i: int) -> DataFrame:
+        if not made:
+            made.extend(parts())
+        return made[i]
+
+    return union_all(*[run.fixed(f"{step}_{name}", lambda i=i: part(i)) for i, name in enumerate(("paired", "alone"))])
 
 
 def merge_audit(feed: DataFrame, target: DataFrame, seconds: int = 3600,
@@ -319,19 +327,22 @@ def merge_audit(feed: DataFrame, target: DataFrame, seconds: int = 3600,
 
 
 def merge_into_history(spark: SparkSession, feed: DataFrame, history_table: str,
-                       staging_path: str, **options) -> DataFrame:
+                       staging_path: str, wait_seconds: float = 0.0, **options) -> DataFrame:
     """Merge ``feed`` into ``history_table`` and return every classified row.
 
-    The rows (with their generated ids) are written once to ``staging_path``;
-    updates and inserts are then appended from that copy in one insert, and
-    unmatched rows are returned without being written.  ``options`` are those
-    of :func:`merge_feed`.
+    The rows (with their generated ids) are written once under
+    ``staging_path``; updates and inserts are then appended from that copy in
+    one insert, and unmatched rows are returned without being written.  A run
+    that was stopped anywhere is repeated with the same ``staging_path`` and
+    appends each version once; every new run needs a path of its own.  The
+    history's lease is held meanwhile.  ``options`` are those of
+    :func:`merge_feed`.
     """
-    fixed = write_parts(merge_feed(feed, spark.table(history_table), as_parts=True, **options),
-                        staging_path)
-    insert_append(fixed.where(F.col(OUTCOME).isin(UPDATE, INSERT)).select(*FLIGHT_COLUMNS),
-                  history_table)
-    spark.catalog.refreshTable(history_table)
+    run = Run(spark, staging_path)
+    with table_lease(spark, history_table, wait_seconds) as lease:
+        fixed = _fixed_parts(run, "merged", lambda: merge_feed(feed, spark.table(history_table), as_parts=True, **options))
+        lease.check()
+        run.append_once(fixed.where(F.col(OUTCOME).isin(UPDATE, INSERT)).select(*FLIGHT_COLUMNS), history_table)
     return fixed
 
 
@@ -373,28 +384,26 @@ def log_pairs(messages: DataFrame, parts: Sequence[str] = ("tail_number", "fligh
 
 def reconcile_with_logs(spark: SparkSession, feed: DataFrame, messages: DataFrame,
                         history_table: str, staging_path: str, seconds: int = 3600,
-                        symmetric: bool = False, strict_keys: bool = False) -> DataFrame:
+                        symmetric: bool = False, strict_keys: bool = False, wait_seconds: float = 0.0) -> DataFrame:
     """Windowed tolerance merge, then enrichment from the message log, in one append.
 
     The history window (two months) plus the versions this run merges are
     enriched from start/end message pairs: each match gives a new version
     with the log id and both actual times.  Merged and enriched rows are
     staged together and appended in a single insert; unmatched feed rows are
-    returned but not written.
+    returned but not written.  Stopped runs are repeated as those of
+    :func:`merge_into_history`.
     """
-    target = lookback_months(spark.table(history_table))
-    window_feed = lookback_seconds(feed)
-    merged_path = staging_path.rstrip("/") + "/merged"
-    merged = write_parts(merge_feed(window_feed, target, seconds=seconds, symmetric=symmetric,
-                                    strict_keys=strict_keys, as_parts=True), merged_path)
-    new_versions = merged.where(F.col(OUTCOME).isin(UPDATE, INSERT)).select(*FLIGHT_COLUMNS)
-    enriched = enrich_join(union_all(target.select(*FLIGHT_COLUMNS), new_versions),
-                           log_pairs(messages, strict_keys=strict_keys), seconds,
-                           symmetric=symmetric, strict_keys=strict_keys)
-    # Written by itself, so that its join can be split on a hot key.
-    enriched_path = staging_path.rstrip("/") + "/enriched"
-    enriched.withColumn(OUTCOME, F.lit(ENRICHED)).write.mode("error").parquet(enriched_path)
-    fixed = union_all(merged, spark.read.parquet(enriched_path))
-    insert_append(fixed.where(F.col(OUTCOME) != UNMATCHED).select(*FLIGHT_COLUMNS), history_table)
-    spark.catalog.refreshTable(history_table)
+    run = Run(spark, staging_path)
+    with table_lease(spark, history_table, wait_seconds) as lease:
+        target = lookback_months(spark.table(history_table))
+        merged = _fixed_parts(run, "merged", lambda: merge_feed(
+            lookback_seconds(feed), target, seconds=seconds, symmetric=symmetric, strict_keys=strict_keys, as_parts=True))
+        new_versions = merged.where(F.col(OUTCOME).isin(UPDATE, INSERT)).select(*FLIGHT_COLUMNS)
+        enriched = run.fixed("enriched", lambda: enrich_join(
+            union_all(target.select(*FLIGHT_COLUMNS), new_versions), log_pairs(messages, strict_keys=strict_keys), seconds,
+            symmetric=symmetric, strict_keys=strict_keys).withColumn(OUTCOME, F.lit(ENRICHED)))
+        fixed = union_all(merged, enriched)
+        lease.check()
+        run.append_once(fixed.where(F.col(OUTCOME) != UNMATCHED).select(*FLIGHT_COLUMNS), history_table)
     return fixed
