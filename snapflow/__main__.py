@@ -32,10 +32,14 @@ import uuid
 from contextlib import contextmanager
 
 from snapflow.operators.changes import union_all
-from snapflow.plans import change_capture, message_audit, reconcile
+from snapflow.operators.versions import newest_versions
+from snapflow.plans import adjustment_reports, change_capture, flight_reports, message_audit, reconcile
 from snapflow.session import build_session
+from snapflow.sinks.tables import replace_table
 from snapflow.sources.jdbc import jdbc_scan
-from snapflow.streaming.word_count import stream_word_count
+from snapflow.streaming.compaction import compact_finished_hours
+from snapflow.streaming.flight_status import stream_flight_status
+from snapflow.streaming.word_count import stream_word_count, text_stream
 
 
 def _sources(spark, args):
@@ -136,9 +140,69 @@ def audit_messages(spark, args):
                                                   spark.read.parquet(args.history), args.quarantine_table))
 
 
+def classify_changes(spark, args):
+    with _history_table(spark, args.history) as name:
+        history = spark.table(name)
+        replace_table(adjustment_reports.classify_changes(
+            change_capture.conformed_snapshot(_sources(spark, args), history), history), args.out_table)
+    return {row[0]: row[1] for row in spark.table(args.out_table).groupBy("change").count().collect()}
+
+
+def product_ledger(spark, args):
+    replace_table(adjustment_reports.product_ledger(union_all(*_sources(spark, args))), args.out_table)
+    return {"days": spark.table(args.out_table).count()}
+
+
+def _report(make):
+    """A job that saves what ``make`` gives for the flight history."""
+    def run(spark, args):
+        with _history_table(spark, args.history) as history:
+            replace_table(make(spark.table(history)), args.out_table)
+        return {"rows": spark.table(args.out_table).count()}
+
+    run.__name__ = make.__name__
+    return run
+
+
+def route_punctuality(history):
+    return flight_reports.route_punctuality(newest_versions(history))
+
+
+def predict_arrivals(spark, args):
+    with _history_table(spark, args.history) as history:
+        flights = newest_versions(spark.table(history))
+        replace_table(flight_reports.predict_arrivals(flights), args.out_table)
+        return flight_reports.arrival_errors(spark.table(args.out_table), flights).first().asDict()
+
+
+def link_flight_ids(spark, args):
+    tables = [spark.read.parquet(path) for path in (args.history, args.feed, args.messages)]
+    replace_table(flight_reports.link_flight_ids(*tables), args.out_table)
+    return {"identifiers": spark.table(args.out_table).count()}
+
+
+def partition_history(spark, args):
+    with _history_table(spark, args.history) as history:
+        return {"rows": flight_reports.save_history_by_month(spark.table(history), args.out_table).count()}
+
+
+def flight_status(spark, args):
+    messages = spark.readStream.schema(spark.read.parquet(args.input).schema).parquet(args.input)
+    stream_flight_status(messages, args.sink, args.checkpoint, available_now=args.available_now).awaitTermination()
+
+
+def compact_counts(spark, args):
+    return {"hours": len(compact_finished_hours(spark, args.sink, args.checkpoint))}
+
+
 def word_count(spark, args):
-    schema = spark.read.parquet(args.input).schema
-    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", args.max_files).parquet(args.input)
+    if args.host:
+        lines = text_stream(spark, options={"host": args.host, "port": str(args.port)})
+    elif args.input:
+        lines = text_stream(spark, "parquet", {"maxFilesPerTrigger": str(args.max_files)},
+                            spark.read.parquet(args.input).schema, args.input)
+    else:
+        raise SystemExit("word-count needs --input or --host")
     stream_word_count(lines, args.sink, args.checkpoint, available_now=args.available_now,
                       show_rows=args.show_rows).awaitTermination()
 
@@ -189,7 +253,21 @@ def _parser() -> argparse.ArgumentParser:
     job(audit_messages, "count what becomes of the log's messages and save the unreadable ones",
         "messages", "history", "quarantine-table")
 
-    count = job(word_count, "per-second word counts of a line stream", "input", "sink", "checkpoint")
+    job(classify_changes, "save which records the sources inserted, updated or deleted", "history", "out-table", reads_sources=True)
+    job(product_ledger, "save the daily stock ledger of every product", "out-table", reads_sources=True)
+    job(_report(flight_reports.flight_timeline), "save the periods of every flight", "history", "out-table")
+    job(_report(route_punctuality), "save the punctuality of every route", "history", "out-table")
+    job(predict_arrivals, "save expected arrivals and print their mean error", "history", "out-table")
+    job(link_flight_ids, "save which identifiers name the same flight", "history", "feed", "messages", "out-table")
+    job(partition_history, "save flight history by month of modification", "history", "out-table")
+
+    board = job(flight_status, "keep a board of flights from a stream of log messages", "input", "sink", "checkpoint")
+    board.add_argument("--available-now", action="store_true")
+    job(compact_counts, "gather the word counts of finished hours", "sink", "checkpoint")
+    count = job(word_count, "per-second word counts of a line stream", "sink", "checkpoint")
+    count.add_argument("--input", help="folder of Parquet files with the lines")
+    count.add_argument("--host", help="read lines from this host instead")
+    count.add_argument("--port", type=int, default=9999)
     count.add_argument("--available-now", action="store_true")
     count.add_argument("--max-files", type=int, default=1000, help="new files taken into one micro-batch at most")
     count.add_argument("--show-rows", type=int, default=0, help="print the first rows of each written batch")

@@ -15,6 +15,14 @@ from snapflow.functions.times import (date_start_seconds, epoch_seconds, format_
                                       parse_time, utc_date)
 
 
+MODIFIED_MONTH = "modified_month"
+
+
+def with_month(df: DataFrame, column: str = "modified_date_time") -> DataFrame:
+    """Add ``modified_month``, the ``yyyy-MM`` of a valid time in ``column`` and NULL otherwise."""
+    return df.withColumn(MODIFIED_MONTH, F.when(parse_time(column).isNotNull(), F.substring(column, 1, 7)))
+
+
 def max_modified_time(df: DataFrame, column: str = "modified_date_time",
                       name: str = "max_modified") -> DataFrame:
     """One row: the newest parsable time in ``column`` as a timestamp (NULL if none)."""
@@ -43,14 +51,22 @@ def _since(df: DataFrame, column: str, cutoff: int | None, cutoff_text: str | No
 
 
 def lookback_months(df: DataFrame, column: str = "modified_date_time",
-                    months: int = 2) -> DataFrame:
+                    months: int = 2, month_column: str | None = None) -> DataFrame:
     """Rows modified at or after midnight ``months`` calendar months before the newest date.
 
     The day number is clamped to the end of a shorter month.  Rows whose
-    time does not parse are dropped.
+    time does not parse are dropped.  ``month_column`` names the column by
+    which a table is partitioned (see :func:`with_month`): the newest date is
+    then sought in the newest month alone and older months are never read.
     """
+    latest = df
+    if month_column:
+        newest_month = df.agg(F.max(month_column)).first()[0]
+        latest = df.where(F.col(month_column) == newest_month)
     cutoff, text = _bounds(
-        df, column, lambda newest: date_start_seconds(F.add_months(utc_date(newest), -months)))
+        latest, column, lambda newest: date_start_seconds(F.add_months(utc_date(newest), -months)))
+    if month_column and text:
+        df = df.where(F.col(month_column) >= text[:7])
     return _since(df, column, cutoff, text)
 
 

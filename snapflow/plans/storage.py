@@ -16,6 +16,7 @@ from snapflow.sinks import delimited as delimited_sink
 from snapflow.sinks import files, tables
 from snapflow.sources.delimited import CTRL_A, PIPE, delimited_scan
 from snapflow.sources.escaped_text import escaped_text_scan
+from snapflow.sources.quoted_text import quoted_scan
 from snapflow.session import scratch_database, scratch_path
 
 SHARD_A_ROWS_SQL = "SELECT * FROM adj_shard_a"
@@ -58,6 +59,14 @@ def write_escaped_text_round_trip(spark: SparkSession, data_dir: str) -> DataFra
     return escaped_text_scan(spark, path, both.schema)
 
 
+def custom_quoted_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered history as U+0001-separated text whose quote character is a space, read back."""
+    df = read_table(spark, data_dir, HISTORY)
+    path = scratch_path(spark, "custom_quoted")
+    delimited_sink.write_quoted(df, path, CTRL_A, " ")
+    return quoted_scan(spark, path, df.schema, CTRL_A, " ")
+
+
 def write_parquet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history written to a Parquet directory (replacing it) and read back."""
     path = scratch_path(spark, "parquet_snapshot")

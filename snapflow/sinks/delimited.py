@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.sources.delimited import CTRL_A, NULL_MARKER, PIPE, DelimitedFormat, encode_text
+from snapflow.sources.quoted_text import csv_options, plain_fields
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = PIPE, mode: str = "overwrite",
@@ -40,13 +41,9 @@ def append_delimited(df: DataFrame, path: str, sep: str = PIPE) -> None:
     write_delimited(df, path, sep, mode="append")
 
 
-def write_quoted(df: DataFrame, path: str, sep: str, quote: str, escape: str,
-                 mode: str = "overwrite") -> None:
-    """Delimited text with a caller-chosen quote and escape character."""
-    (df.write.mode(mode)
-     .options(sep=sep, quote=quote, escape=escape, header="false",
-              ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-     .csv(path))
+def write_quoted(df: DataFrame, path: str, sep: str, quote: str, mode: str = "overwrite") -> None:
+    """Delimited text with any quote character; :func:`snapflow.sources.quoted_text.quoted_scan` reads it back."""
+    plain_fields(df, sep, quote).write.mode(mode).options(**csv_options(sep, quote)).csv(path)
 
 
 def write_escaped_text(df: DataFrame, path: str, sep: str = PIPE, mode: str = "overwrite") -> None:

@@ -8,7 +8,8 @@ does not fit fails the insert instead of being stored as NULL.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,6 +33,18 @@ def _rename(spark: SparkSession, name: str, new_name: str) -> None:
     spark.sql(f"ALTER TABLE {name} RENAME TO {new_name}")
 
 
+@contextmanager
+def _partitions_in_folders(spark: SparkSession) -> Iterator[None]:
+    """Tables created meanwhile find their partitions by folder, since some catalogs keep the old place when a table is renamed."""
+    setting = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def restore_table(spark: SparkSession, name: str) -> bool:
     """Bring back the table that an interrupted replacement left under another name.
 
@@ -47,7 +60,7 @@ def restore_table(spark: SparkSession, name: str) -> bool:
     return True
 
 
-def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
+def replace_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
     """Save ``df`` as the table ``name`` in place of any earlier one.
 
     The rows are first saved under a fresh name, so a failed write leaves the
@@ -66,7 +79,8 @@ def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     external = exists and spark.catalog.getTable(name).tableType == "EXTERNAL"
     if external and _columns(spark.table(name).schema) != _columns(df.schema):
         raise ValueError(f"external table {name} has other columns than the rows that should replace its own")
-    df.write.mode("error").format(fmt).saveAsTable(fresh)
+    with _partitions_in_folders(spark):
+        df.write.mode("error").format(fmt).partitionBy(*partition_by).saveAsTable(fresh)
     if external:
         try:
             insert_overwrite(spark.table(fresh), name)

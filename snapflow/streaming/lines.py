@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snapflow.functions.tokens import tokenize
 from snapflow.plans.datasets import STREAM_LINES, read_table, table_path
 from snapflow.session import scratch_path
+from snapflow.streaming.compaction import compact_finished_hours, read_stored_counts
 from snapflow.streaming.word_count import read_word_counts, stream_word_count as start_count
 
 TOKENS_SQL = """
@@ -38,9 +39,9 @@ def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenize(lines, "value", "token", "position").select("received_at", "position", "token")
 
 
-def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded lines as a stream."""
-    source = table_path(data_dir, STREAM_LINES)
+def table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A recorded table as a stream."""
+    source = table_path(data_dir, table)
     static = spark.read.parquet(source)
     files = static.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(source.rstrip("/")):
@@ -51,27 +52,50 @@ def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.readStream.schema(static.schema).parquet(source)
 
 
-def _counted(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """The counts of all that the stream ``lines`` holds now."""
-    sink = scratch_path(spark, "word_counts")
-    query = start_count(lines, sink, scratch_path(spark, "word_counts_checkpoint"),
-                        available_now=True)
+def _counted(spark: SparkSession, lines: DataFrame, live: bool = False) -> tuple[str, str]:
+    """Sink and checkpoint of the counts of all that the stream ``lines`` holds now.
+
+    A ``live`` query looks for lines every second and is stopped once it has
+    counted them; otherwise it ends by itself.
+    """
+    sink, checkpoint = scratch_path(spark, "word_counts"), scratch_path(spark, "word_counts_checkpoint")
+    query = start_count(lines, sink, checkpoint, available_now=not live)
+    if live:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_word_counts(spark, sink)
+    return sink, checkpoint
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the recorded stream through the streaming word count; return its counts."""
-    return _counted(spark, _line_stream(spark, data_dir))
+    return read_word_counts(spark, _counted(spark, table_stream(spark, data_dir, STREAM_LINES))[0])
 
 
 def stream_word_count_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines under the second in which they are taken in; return each word's total.
 
-    The second is that of the micro-batch, which its checkpoint keeps, so a
-    micro-batch that is run again writes under the same second.
+    A micro-batch starts every second.  The second is that of the micro-batch,
+    which its checkpoint keeps, so a micro-batch that is run again writes under
+    the same second.
     """
-    lines = _line_stream(spark, data_dir).select(F.current_timestamp().alias("received_at"), "value")
-    return _counted(spark, lines).groupBy("word").agg(F.sum("count").alias("count"))
+    lines = table_stream(spark, data_dir, STREAM_LINES).select(F.current_timestamp().alias("received_at"), "value")
+    sink, _ = _counted(spark, lines, live=True)
+    return read_word_counts(spark, sink).groupBy("word").agg(F.sum("count").alias("count"))
+
+
+COMPACTED_COUNTS_SQL = f"""
+SELECT *, date_trunc('hour', batch_start) < (SELECT date_trunc('hour', max(received_at)) FROM stream_lines) AS compacted
+FROM ({WORD_COUNTS_SQL})
+"""
+
+
+def compact_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the recorded stream, gather its finished hours and return all stored counts."""
+    sink, checkpoint = _counted(spark, table_stream(spark, data_dir, STREAM_LINES))
+    compact_finished_hours(spark, sink, checkpoint)
+    return read_stored_counts(spark, sink)

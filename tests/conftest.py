@@ -50,6 +50,8 @@ def _norm(v):
         return v
     if isinstance(v, float) and v != v:
         return None
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     return v
 
 

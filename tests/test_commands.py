@@ -8,8 +8,9 @@ import uuid
 import pytest
 
 from snapflow.__main__ import main
-from snapflow.plans import adjustments, flights
+from snapflow.plans import adjustment_reports, adjustments, flight_reports, flights
 from snapflow.plans.datasets import read_table, table_path
+from snapflow.streaming.flight_status import FLIGHT_STATUS_SQL, read_board
 from snapflow.streaming.lines import WORD_COUNTS_SQL
 from snapflow.streaming.word_count import read_word_counts
 
@@ -90,6 +91,30 @@ def test_message_audit(spark, run):
     assert spark.table(quarantine).count() == found["unreadable"]
 
 
+def test_reports(spark, run):
+    data_dir, history = dataset("odd"), _given("flight_history")
+    shards = ["--source", _given("adj_shard_a"), "--source", _given("adj_shard_b")]
+    changes = run("classify-changes", *shards, "--history", _given("adj_history"), "--out-table", _fresh("c"))
+    assert sum(changes.values()) == adjustment_reports.changes_since_load(spark, data_dir).count()
+    assert run("product-ledger", *shards, "--out-table", _fresh("l")) == {"days": adjustment_reports.stock_ledger(spark, data_dir).count()}
+    for name, query in (("flight-timeline", flight_reports.timeline), ("route-punctuality", flight_reports.punctuality),
+                        ("partition-history", flight_reports.history_by_month)):
+        assert run(name, "--history", history, "--out-table", _fresh("f")) == {"rows": query(spark, data_dir).count()}
+    errors = run("predict-arrivals", "--history", history, "--out-table", _fresh("p"))
+    assert 0 < errors["prediction_error"] <= 1.1 * errors["plain_error"]
+    assert run("link-flight-ids", "--history", history, "--feed", _given("flight_feed"), "--messages", _given("flight_messages"),
+               "--out-table", _fresh("i")) == {"identifiers": flight_reports.flight_identities(spark, data_dir).count()}
+
+
+def test_streams(spark, run, copied, tmp_path):
+    main(["flight-status", "--input", copied("flight_messages"), "--sink", f"{tmp_path}/board", "--checkpoint", f"{tmp_path}/b", "--available-now"])
+    assert_matches_sql(read_board(spark, f"{tmp_path}/board"), FLIGHT_STATUS_SQL, dataset("odd"))
+    main(["word-count", "--input", copied("stream_lines"), "--sink", f"{tmp_path}/counts", "--checkpoint", f"{tmp_path}/c", "--available-now"])
+    assert run("compact-counts", "--sink", tmp_path / "counts", "--checkpoint", tmp_path / "c")["hours"] >= 1
+    with pytest.raises(SystemExit, match="--host"):
+        main(["word-count", "--sink", "x", "--checkpoint", "y"])
+
+
 def test_word_count(spark, copied, tmp_path):
     main(["word-count", "--input", copied("stream_lines"), "--sink", f"{tmp_path}/counts",
           "--checkpoint", f"{tmp_path}/checkpoint", "--available-now"])

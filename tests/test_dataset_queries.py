@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from snapflow.plans import message_audit
+from snapflow.plans import adjustment_reports, flight_reports, message_audit
 from snapflow.plans import adjustments as A
 from snapflow.plans import flights as Fl
 from snapflow.plans import storage as S
+from snapflow.streaming import flight_status
 from snapflow.streaming import lines as L
 
 from .conftest import assert_matches_sql, dataset
@@ -57,6 +58,14 @@ CASES = [
     (message_audit.audit_log_messages, message_audit.MESSAGE_OUTCOMES_SQL),
     (L.stream_word_count, L.WORD_COUNTS_SQL),
     (L.stream_word_count_live, L.WORD_TOTALS_SQL),
+    (L.compact_word_counts, L.COMPACTED_COUNTS_SQL),
+    (S.custom_quoted_round_trip, S.HISTORY_ROWS_SQL),
+    (flight_status.flight_board, flight_status.FLIGHT_STATUS_SQL),
+    (flight_reports.timeline, flight_reports.FLIGHT_TIMELINE_SQL),
+    (flight_reports.punctuality, flight_reports.ROUTE_PUNCTUALITY_SQL),
+    (flight_reports.history_by_month, flight_reports.HISTORY_BY_MONTH_SQL),
+    (adjustment_reports.changes_since_load, adjustment_reports.CHANGES_SQL),
+    (adjustment_reports.stock_ledger, adjustment_reports.PRODUCT_LEDGER_SQL),
 ]
 
 

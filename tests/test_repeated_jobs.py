@@ -112,7 +112,7 @@ def test_leases_are_renewed_and_stale_ones_end(spark, history_of):
 @pytest.mark.parametrize("colliding", [False, True])
 def test_indexed_loads_equal_plain_ones(spark, monkeypatch, history_of, tmp_path, colliding):
     if colliding:
-        monkeypatch.setattr(row_index, "_row_hash", lambda df: F.lit(7).cast("bigint"))
+        monkeypatch.setattr(row_index, "_row_hash", lambda df: F.coalesce(F.crc32("FPRODUCT") % 50, F.lit(0)))
     shards = [read_table(spark, dataset("odd"), f"adj_shard_{s}") for s in "ab"]
     plain, indexed, index = history_of("adj_history"), history_of("adj_history"), _fresh("row_index")
     for i, sources in enumerate([shards[:1], shards, shards]):
