@@ -13,13 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from snapflow.operators.components import connected_components
+
 from .tables import read_table, stored
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
 
+# Characters that addresses in HTML may spell as references.
+ENTITIES = {"'": r"&apos;|&#0*39;|&#[xX]0*27;", '"': r"&quot;|&#0*34;|&#[xX]0*22;", "/": r"&#0*47;|&#[xX]0*2[fF];",
+            "&": r"&amp;|&#0*38;|&#[xX]0*26;"}
+
 # Parameters that tell where a visitor came from and do not change the page.
 TRACKING = r"^(?:utm_\w+|gclid|dclid|fbclid|msclkid|yclid|mc_cid|mc_eid)(?:=|$)"
 
@@ -59,14 +64,41 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[Rule], shown) -> C
     return F.coalesce(*fitting, F.lit(None).cast("string"))
 
 
+def _decoded(text: Column) -> Column:
+    """``text`` with the character references that occur in addresses replaced."""
+    for char, names in ENTITIES.items():
+        text = F.regexp_replace(text, names, char)
+    return text
+
+
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` steps carried out."""
+    parts = F.split(path, "/", -1)
+    last = F.when(F.element_at(parts, -1).isin(".", ".."), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    walked = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(part == ".", done).when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(part))))
+    return F.array_join(F.concat(walked, last), "/")
+
+
+def resolved(base: Column, link: Column) -> Column:
+    """The address that ``link`` means on the page at ``base``, as a browser finds it."""
+    site, path = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0), url_path(base)
+    own = F.regexp_extract(link, r"(?s)^[^?#]*", 0)
+    rest = F.substr(link, F.length(own) + 1)
+    folder = F.when(path.contains("/"), F.regexp_replace(path, r"[^/]*$", "")).otherwise("/")
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+            .when(link.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), link))
+            .when(own.startswith("/"), F.concat(site, _without_dots(own), rest))
+            .when(own != "", F.concat(site, _without_dots(F.concat(folder, own)), rest))
+            .when(link.startswith("?"), F.concat(site, path, link)).otherwise(base))
+
+
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``a`` and ``b``: each page's address and the one its canonical link or refresh names."""
     own = F.col(f"`{url}`")
     named = pages.select(own.alias("a"), F.explode(F.array(*[
         F.regexp_extract(F.col(f"`{html}`"), shape, 1) for shape in (CANONICAL, REFRESH)])).alias("b")).where("b <> ''")
-    site = F.regexp_extract("a", r"(?s)^.*?://[^/?#]*", 0)
-    whole = F.when(F.col("b").contains("://"), F.col("b")).when(F.col("b").startswith("/"), F.concat(site, "b"))
-    return named.select("a", whole.alias("b")).where("b IS NOT NULL")
+    return named.where(F.col("a").contains("://")).select("a", resolved(F.col("a"), _decoded(F.col("b"))).alias("b"))
 
 
 def without_fragment(url: Column) -> Column:
