@@ -18,6 +18,8 @@ from .tables import WHITE, read_table, stored
 MAX_SHARE = 0.06
 # Two pages can share a line by chance or be versions of one text.
 MIN_PAGES = 3
+# Weight of a line's share over all sites, in pages.
+PRIOR_PAGES = 60
 
 
 def _line_keys(text: Column) -> Column:
@@ -43,9 +45,18 @@ def boilerplate_lines(pages: DataFrame, site: str, text: str, max_share: float =
     # A null line stands for the page itself, so one aggregation also gives the totals.
     counts = (texts.select("site", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "keys"))
                            .alias("line")).groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")))
+    counts = stored(counts, "line_pages")
     totals = counts.where("line IS NULL").select("site", F.col("pages").alias("site_pages"))
-    return (counts.where((F.col("line").isNotNull()) & (F.col("pages") >= min_pages))
-            .join(totals, "site").where(F.col("pages") > max_share * F.col("site_pages"))
+    often = (counts.where((F.col("line").isNotNull()) & (F.col("pages") >= min_pages))
+             .join(totals, "site").where(F.col("pages") > max_share * F.col("site_pages")))
+    # Few pages say little about a site: chance lifts ordinary lines over the ratio.  The share over
+    # all sites counts like so many more pages of this one.
+    often = stored(often, "frequent_lines")
+    everywhere = (counts.join(often.select("line").distinct(), "line", "left_semi")
+                  .groupBy("line").agg(F.sum("pages").alias("all_with_line")))
+    all_pages = totals.agg(F.coalesce(F.sum("site_pages"), F.lit(1)).alias("n")).first()["n"]
+    expected = PRIOR_PAGES * F.col("all_with_line") / F.lit(all_pages)
+    return (often.join(everywhere, "line").where(F.col("pages") + expected > max_share * (F.col("site_pages") + PRIOR_PAGES))
             .groupBy("site").agg(F.collect_list("line").alias("boilerplate")))
 
 
