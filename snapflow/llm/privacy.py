@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in text.
 
-Card numbers, phone numbers, social security numbers, IPv4 addresses and
-dates are checked for validity and then permuted within their own format by a
+Card and bank account numbers, phone numbers, social security numbers, IPv4
+addresses and dates are checked for validity and then permuted within their own format by a
 keyed Feistel network: equal values get equal pseudonyms in every document,
 different values stay different, and the text keeps its shape.  Mail
 addresses and long hexadecimal secrets, which have no fixed range, get keyed
@@ -10,6 +10,8 @@ hashes.  Everything is one projection over built-in functions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,18 +23,23 @@ ROUNDS = 8
 MAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
 CARD = r"(?<![\w.-])(?:\d{13,19}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])"
-ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\w)"
+ACCOUNT = r"(?<![\w-])[A-Z]{2}\d{2}(?:(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?|[A-Z0-9]{11,30})(?![\w-])"
+# Four numbers may also name a version.
+ADDRESS = r"(?<![\w.])(?<!\b[Vv]ersion )(?<!\b[Rr]elease )(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\w)"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 PHONE = (r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
          r"|\d{3}(?<part>[ .-])\d{3}\k<part>\d{4})(?![\w-])")
 # A time may follow a date.
 DATE = (r"(?<![\w./-])(?:(?:19|20)\d\d(?<dash>[-/])\d\d?\k<dash>\d\d?|\d\d?(?<dot>[./])\d\d?\k<dot>(?:19|20)\d\d)"
         r"(?:(?=T\d\d:?\d\d)|(?![\w/-]|\.\d))")
-ANY = "|".join((MAIL, SECRET, CARD, ADDRESS, SOCIAL, PHONE, DATE))
+ANY = "|".join((MAIL, SECRET, ACCOUNT, CARD, ADDRESS, SOCIAL, PHONE, DATE))
 
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy",
                 "yyyy-M-d", "yyyy/M/d", "d.M.yyyy", "M/d/yyyy", "d/M/yyyy")
 FIRST_DAY = "1900-01-01"
+SETTING = "spark.snapflow.pseudonymKey"
+# Areas 001 to 899 but 666, groups 01 to 99, serial numbers 0001 to 9999.
+SOCIAL_RANGE = (898 * 99, 9999)
 # The days of 1900 to 2099 are 17 times 4297.
 DAY_RANGE = (17, 4297)
 
@@ -107,6 +114,39 @@ def _phone(found: Column, digits: Column, key: str) -> Column:
     return _same_shape(found, made)
 
 
+def _social(found: Column, digits: Column, key: str) -> Column:
+    """Permutes the valid numbers among themselves by their place in order."""
+    part = lambda start, size: F.substring(digits, start, size).cast("bigint")
+    area = part(1, 3) - 1 - F.when(part(1, 3) > 666, 1).otherwise(0)
+    place = (area * 99 + part(4, 2) - 1) * 9999 + part(6, 4) - 1
+    made = F.get(F.transform(F.array(feistel(place, *map(F.lit, SOCIAL_RANGE), key, "social")), lambda n: F.struct(
+        F.call_function("div", n, F.lit(99 * 9999)).alias("area"), F.call_function("div", n % (99 * 9999), F.lit(9999)).alias("group"),
+        (n % 9999).alias("serial"))), F.lit(0))
+    area = made["area"] + 1
+    return _same_shape(found, F.format_string("%03d%02d%04d", area + F.when(area >= 666, 1).otherwise(0), made["group"] + 1, made["serial"] + 1))
+
+
+def account_remainder(account: Column) -> Column:
+    """A bank account number modulo 97; a valid one leaves 1."""
+    turned = F.concat(F.substr(account, F.lit(5)), F.substring(account, 1, 4))
+    value = lambda char: F.ascii(char) - F.when(char.rlike("[0-9]"), 48).otherwise(55)
+    return F.aggregate(F.split(turned, ""), F.lit(0), lambda rest, char: F.when(char == "", rest).otherwise(
+        (rest * F.when(char.rlike("[0-9]"), 10).otherwise(100) + value(char)) % 97))
+
+
+def _account(found: Column, key: str) -> Column:
+    """Country and bank letters stay, the last digits (18 at most) are permuted, the check digits follow."""
+    account = F.replace(found, F.lit(" "), F.lit(""))
+    digits = F.regexp_replace(F.substr(account, F.lit(5)), "[^0-9]", "")
+    some = F.least(F.length(digits), F.lit(18))
+    fixed = F.length(digits) - some
+    other = F.concat(F.substr(digits, F.lit(1), fixed), permuted_digits(F.substr(digits, fixed + 1), key, "account"))
+    unchecked = _same_shape(F.concat(F.substring(account, 1, 2), F.lit("00"), F.substr(account, F.lit(5))), F.concat(F.lit("00"), other))
+    check = F.lpad((98 - account_remainder(unchecked)).cast("string"), 2, "0")
+    valid = (account_remainder(account) == 1) & (F.length(digits) > 1)
+    return F.when(valid, _same_shape(found, F.concat(check, other))).otherwise(found)
+
+
 def _address(found: Column, key: str) -> Column:
     number = F.aggregate(F.split(found, r"\."), F.lit(0).cast("bigint"), lambda n, part: n * 256 + part.cast("int"))
     made = feistel(number, F.lit(65536), F.lit(65536), key, "address")
@@ -132,7 +172,8 @@ def pseudonym(found: Column, key: str) -> Column:
             .when(is_kind(CARD), _card(found, digits, key))
             .when(is_kind(SECRET), F.when(found == F.upper(found), F.upper(secret)).otherwise(secret))
             .when(is_kind(ADDRESS), _address(found, key))
-            .when(is_kind(SOCIAL), _same_shape(found, permuted_digits(digits, key, "social")))
+            .when(is_kind(ACCOUNT), _account(found, key))
+            .when(is_kind(SOCIAL), _social(found, digits, key))
             .when(is_kind(DATE), _date(found, key))
             .otherwise(_phone(found, digits, key)))
 
@@ -154,6 +195,19 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     return docs.select(*[changed.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
 
 
-def pseudonymise_documents(spark: SparkSession, data_dir: str, key: str = "change-me") -> DataFrame:
-    """The whole ``documents`` table with pseudonyms; pass a secret ``key`` of your own."""
-    return pseudonymise(read_table(spark, data_dir, "documents"), key)
+def session_key(spark: SparkSession) -> str:
+    """The secret in ``spark.snapflow.pseudonymKey``; a random one for this session if it is not set.
+
+    With a key of its own, each run gives other pseudonyms, and nobody can
+    compute them.  Set one to link texts that are prepared at different times.
+    """
+    key = spark.conf.get(SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(SETTING, key)
+    return key
+
+
+def pseudonymise_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole ``documents`` table with pseudonyms under the session's key."""
+    return pseudonymise(read_table(spark, data_dir, "documents"), session_key(spark))
