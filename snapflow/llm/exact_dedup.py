@@ -23,6 +23,9 @@ from .tables import WHITE_RUN, read_table, stored
 SECTION_KEYS = 50_000
 PARTS = 64
 
+# Stands for a missing id, and for the smallest id of a group after that document was withdrawn.
+NO_ID = (1 << 63) - 1
+
 INDEX_SCHEMA = "section int, digest string, keep_id bigint, group_size bigint"
 
 
@@ -93,14 +96,24 @@ class CuckooIndex:
 
 
 def _fold_section(entries: pd.DataFrame) -> pd.DataFrame:
-    """Apply one section's entries, insertions before deletions, and return its live digests."""
+    """Apply one section's entries, insertions before deletions, and return its live digests.
+
+    A withdrawal takes its documents from the group; the digest goes with the last one.
+    """
     index = CuckooIndex()
     entries = entries.sort_values("deleted", kind="stable")
     for digest, keep_id, size, deleted in zip(entries["digest"], entries["keep_id"].tolist(),
                                               entries["group_size"].tolist(), entries["deleted"]):
         slot = index.find(digest)
-        if deleted:
-            index.delete(digest)
+        if deleted and slot >= 0:
+            held = index.rows[slot]
+            held[2] -= size
+            if held[2] <= 0:
+                index.delete(digest)
+            elif keep_id == held[1]:
+                held[1] = NO_ID
+        elif deleted:
+            continue
         elif slot < 0:
             index.insert([digest, keep_id, size])
         else:
@@ -116,7 +129,9 @@ def live_digests(entries: DataFrame, n_keys: int) -> DataFrame:
 
     ``entries`` has ``digest``, ``keep_id``, ``group_size`` and ``deleted``;
     rows of an earlier index (``deleted`` false) and of new changes may be
-    unioned.  ``n_keys`` bounds the number of entries and sets how many
+    unioned.  A deleted entry withdraws ``group_size`` documents; if that of
+    the smallest id is among them, ``keep_id`` becomes ``NO_ID`` and has to be
+    sought again among the documents that are left.  ``n_keys`` bounds the number of entries and sets how many
     sections share them.
     """
     sections = max(1, -(-n_keys // SECTION_KEYS))
@@ -141,7 +156,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     signed = stored(docs.select(F.col(f"`{doc_id}`").cast("bigint").alias("doc_id"),
                                 text_digest(F.col(f"`{text}`")).alias("digest")), "text_digests")
-    no_id = F.lit((1 << 63) - 1)
+    no_id = F.lit(NO_ID)
     entries = (signed.groupBy("digest", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"))
                .agg(F.coalesce(F.min("doc_id"), no_id).alias("keep_id"),
                     F.count(F.lit(1)).alias("group_size"))
