@@ -8,20 +8,18 @@ again for the next stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapflow.llm.language import keep_identified
 from snapflow.llm.line_dedup import drop_boilerplate
-from snapflow.llm.packing import pack_documents
-from snapflow.llm.privacy import pseudonymise
+from snapflow.llm.packing import pack, word_count
+from snapflow.llm.privacy import pseudonymise, session_key
 from snapflow.llm.simhash import keep_one_of_each
 from snapflow.llm.tables import read_table, stored
 
-# Replace it with a secret of your own: who knows it can compute the pseudonym of a guess.
-PSEUDONYM_KEY = "change-me"
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in which no language is recognised."""
+    """Drops documents in none of the known languages and fills in missing ones."""
     return keep_identified(docs)
 
 
@@ -37,12 +35,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def protect_privacy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces personal data with pseudonyms."""
-    return pseudonymise(docs, PSEUDONYM_KEY)
+    return pseudonymise(docs, session_key(spark))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Assigns every document to a batch of similar lengths."""
-    return pack_documents(docs)
+    return pack(docs.withColumn("n_tokens", word_count(F.col("text"))))
 
 
 STAGES = [
@@ -55,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table; returns the batch of each remaining document."""
+    """All stages over the ``documents`` table; returns the remaining ones, cleaned, with their batches."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), f"pipeline_{name}")

@@ -28,6 +28,10 @@ RIDGE = 1e-3
 BATCH = 256
 CHARS_AT_ONCE = 1 << 20
 UNKNOWN = "und"
+# How far from a mere guess to certainty a score must lie.  With four languages a guess scores 0.25; held-out texts of
+# some forty letters scored 0.4 or more, texts in other languages 0.35 at most.
+MIN_CERTAINTY = 0.15
+MIN_LETTERS = 40
 
 # Odd multipliers that mix up to three neighbouring characters.
 MIX = np.array([2654435761, 2246822519, 3266489917], dtype=np.uint32)
@@ -76,13 +80,11 @@ def fit_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", l
     usable = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{lang}`").alias("label"),
                          F.col(f"`{text}`").alias("text")).where("text IS NOT NULL")
     chosen = sample_per_class(usable, per_language)
-
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([np.packbits(present_ngrams(t)).tobytes() for t in texts])
 
-    rows = (usable.drop("label").join(F.broadcast(chosen), "doc_id")
-            .select("label", "doc_id", packed("text").alias("ngrams")).orderBy(F.xxhash64("doc_id"), "doc_id").collect())
+    rows = chosen.select("label", "doc_id", packed("text").alias("ngrams")).orderBy(F.xxhash64("doc_id"), "doc_id", "ngrams").collect()
     if not rows:
         return None
     languages = sorted({r["label"] for r in rows})
@@ -127,16 +129,23 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents in which no language is recognised.
+    """``docs`` without the documents whose language is none of those that the labels name.
 
-    Without labels there is no model to recognise one; then only null texts
-    and those without a letter are dropped.
+    Rejected are null texts, those without a letter, and texts of ``MIN_LETTERS``
+    letters or more whose score is close to a guess (``MIN_CERTAINTY``); shorter
+    ones say too little to be judged, and one language alone rejects no text.  A missing ``lang`` is filled in.  Without labels there
+    is no model; then only null texts and those without a letter are dropped.
     """
     model = fit_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify(docs, model)
-    return judged.where(F.col("lang_pred") != UNKNOWN).select(*[F.col(f"`{c}`") for c in docs.columns])
+    short = F.length(F.regexp_replace(F.substring("text", 1, 50 * MIN_LETTERS), r"\P{L}", "")) < MIN_LETTERS
+    guess = 1 / len(model.languages)
+    least = guess + MIN_CERTAINTY * (1 - guess) if guess < 1 else 0.0
+    known = (F.col("lang_pred") != UNKNOWN) & ((F.col("score") >= least) | short)
+    return judged.where(known).select(*[
+        F.coalesce("lang", "lang_pred").alias(c) if c == "lang" else F.col(f"`{c}`") for c in docs.columns])
 
 
 def identify_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .tables import stored
 
-def sample_per_class(labelled: DataFrame, rows: int, doc_id: str = "doc_id", label: str = "label") -> DataFrame:
-    """At most ``rows`` rows of each label, the same ones in every run.
+# Hashes are compared by so many of their values.
+RANGE = 1 << 30
 
-    Rows come in the order of a hash of their id.  Spark keeps no more than
-    ``rows`` of a label in any task before it shuffles them.
+
+def sample_per_class(labelled: DataFrame, rows: int, label: str = "label") -> DataFrame:
+    """At most ``rows`` different rows of each label, the same ones in every run.
+
+    Rows come in the order of a hash over all their columns.  The labels are
+    counted first, so that only hashes below a bound that leaves about twice as
+    many rows as needed are ever moved, however many rows a label has.  A
+    repeated row counts once; rows without a label are left out.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(doc_id), doc_id)
-    return (labelled.select(doc_id, label).where(F.col(label).isNotNull())
-            .withColumn("__place", F.row_number().over(order)).where(F.col("__place") <= rows).drop("__place"))
+    # Stored, so that Spark knows how small it is and leaves the labelled rows where they are.
+    sizes = stored(labelled.where(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1)).alias("__size")), "label_sizes")
+    place = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in labelled.columns]), F.lit(RANGE))
+    few = (labelled.withColumn("__place", place).join(sizes, label)
+           .where(F.col("__place") / RANGE < (2.0 * rows + 50) / F.col("__size")).drop("__size").distinct())
+    order = Window.partitionBy(label).orderBy("__place", *[F.col(f"`{c}`") for c in labelled.columns])
+    return few.withColumn("__rank", F.row_number().over(order)).where(F.col("__rank") <= rows).drop("__place", "__rank")

@@ -129,7 +129,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER
     the classifier learns from the voters' probabilities.
     """
     chosen = sample_per_class(labels.select("doc_id", F.col("toxic").alias("label")), per_label)
-    sample = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    # At most a few thousand ids; the texts that bear them count once each, so repeated ids don't multiply.
+    sample = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").distinct()
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
 

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from snapflow.llm import (byte_pairs, components, exact_dedup, language, line_dedup, packing, privacy, quality,
+from snapflow.llm import (byte_pairs, exact_dedup, language, line_dedup, packing, privacy, quality, sampling,
                           simhash, toxicity, urls)
 
 WHITE = re.compile(r"[\x20\x09-\x0D]+")
@@ -58,13 +58,6 @@ def reached(nodes, linked) -> dict:
             return label
 
 
-def test_components_of_chains_stars_and_loops(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (500, 500), (None, 3)]
-    found = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
-    assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}}
-    assert components.connected_components(spark.createDataFrame([], "a string, b string")).count() == 0
-
-
 def test_exact_duplicates(odd, empty):
     found = by_id(exact_dedup.exact_duplicates(odd))
     groups = {}
@@ -95,6 +88,32 @@ def test_withdrawn_digests_leave_the_index(spark):
     assert [(r["digest"], r["group_size"]) for r in exact_dedup.live_digests(entries, 5).collect()] == [(row("a", 0)[0], 2)]
 
 
+def test_a_withdrawn_copy_leaves_the_others(spark):
+    row = lambda keep, size, deleted: (hashlib.sha256(b"a").hexdigest(), keep, size, deleted)
+    live = lambda *rows: [tuple(r)[2:] for r in exact_dedup.live_digests(spark.createDataFrame(
+        list(rows), "digest string, keep_id bigint, group_size bigint, deleted boolean"), 5).collect()]
+    assert live(row(1, 3, False), row(7, 1, True)) == [(1, 2)]
+    assert live(row(1, 3, False), row(1, 1, True)) == [(exact_dedup.NO_ID, 2)]
+    assert live(row(1, 3, False), row(7, 2, True), row(1, 1, True)) == []
+
+
+def test_lines_of_many_sites_equal_a_plain_count(spark):
+    r = random.Random(8)
+    pages = [(i, "\n".join(r.choices(["menu", "a", "b", f"own {i % 3}", *map(str, range(200))], [20, 3, 3, 9] + [1] * 200, k=4)), "en",
+              f"site {i % 3 if i % 7 else 'small'}", None) for i in range(900)]
+    sites: dict = {}
+    for _, text, _, site, _ in pages:
+        sites.setdefault(site, set()).add(text)
+    lines = {site: Counter(x for text in texts for x in set(text.split("\n"))) for site, texts in sites.items()}
+    everywhere, total = sum(lines.values(), Counter()), sum(map(len, sites.values()))
+    bad = {site: {x for x, n in found.items() if n >= 3 and n > .06 * len(sites[site])
+                  and n + 60 * everywhere[x] / total > .06 * (len(sites[site]) + 60)} for site, found in lines.items()}
+    out = by_id(line_dedup.drop_boilerplate(spark.createDataFrame(pages, SCHEMA)))
+    assert {i: r["text"] for i, r in out.items()} == {i: "\n".join(x for x in text.split("\n") if x not in bad[site])
+                                                     for i, text, _, site, _ in pages}
+    assert all(bad.values())
+
+
 def test_boilerplate_goes_only_from_its_site(spark, empty):
     rows = [(i, f"menu\n{made(i, 5)}\n\nfoot" if i % 2 else made(i, 5), "en", "a", i) for i in range(40)]
     rows += [(99, "menu\nx", None, "b", None), (100, "menu", None, None, None), (101, None, None, "a", None)]
@@ -158,6 +177,16 @@ def test_near_duplicates_match_all_pairs(spark, odd, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_fingerprints_equal_a_plain_count(odd):
+    import xxhash
+    for i, row in by_id(simhash.near_duplicates(odd)).items():
+        words = [w for w in WHITE.split("".join(c.lower() if c.isascii() else c for c in ODD_TEXTS[i] or "")) if w]
+        shingles = [" ".join(words[k:k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(x.encode(), 42) for x in shingles]
+        code = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert int(row["fingerprint"], 16) == code, i
+
+
 def test_grid_finds_every_close_pair(spark):
     r = random.Random(5)
     codes = [r.getrandbits(64) for _ in range(30)]
@@ -237,6 +266,23 @@ def test_other_forms_of_dates_and_phone_numbers(spark):
     assert area == f"({phone[:3]}) {spaces[4:]}"
 
 
+def test_valid_numbers_stay_valid(spark):
+    # Invented numbers; the accounts are examples from the public standard.
+    social = [f"{a:03d}-{g:02d}-{n:04d}" for a in (1, 665, 667, 899) for g in (1, 50, 99) for n in range(1, 9999, 199)]
+    accounts = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "FR1420041010050500013M02606", "DE88370400440532013000"]
+    plain = ["version 1.2.3.4", "000-12-3456", "666-12-3456"]
+    out = by_id(privacy.pseudonymise(spark.createDataFrame(list(enumerate(social + accounts + plain)), "doc_id int, text string"), "k"))
+    made_social = [out[i]["text"] for i in range(len(social))]
+    assert len(set(made_social)) == len(social) and all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", x) for x in made_social)
+    made_accounts = [out[len(social) + i]["text"] for i in range(4)]
+    for before, after in zip(accounts[:3], made_accounts):
+        code = after.replace(" ", "")
+        assert before != after and re.sub(r"\d", "9", before) == re.sub(r"\d", "9", after)
+        assert int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+    assert made_accounts[3] == accounts[3]
+    assert [out[len(social) + 4 + i]["text"] for i in range(3)] == plain
+
+
 def test_feistel_is_a_permutation(spark):
     made_codes = spark.range(17 * 23).select(privacy.feistel(F.col("id"), F.lit(17), F.lit(23), "k", "test"))
     assert sorted(r[0] for r in made_codes.collect()) == list(range(17 * 23))
@@ -256,6 +302,24 @@ def test_language_on_held_out_texts(spark, odd, empty):
     assert language.fit_languages(empty) is None and language.identify(odd, None).where("lang_pred <> 'und'").count() == 0
 
 
+def test_repeated_ids_do_not_multiply(spark):
+    docs = spark.createDataFrame([(1, f"text {i % 3}", "en") for i in range(300)] + [(None, "x", "de")], "doc_id int, text string, label string")
+    drawn = sampling.sample_per_class(docs, 100).collect()
+    assert sorted(r["text"] for r in drawn) == ["text 0", "text 1", "text 2", "x"]
+    many = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("label"))
+    assert [r["count"] for r in sampling.sample_per_class(many, 500).groupBy("label").count().collect()] == [500, 500]
+
+
+def test_texts_in_other_languages_are_dropped(spark):
+    sounds = {"aa": ["ka", "to", "mi"], "bb": ["sch", "ung", "er"]}
+    text = lambda lang, i: " ".join("".join(random.Random(f"{lang}{i}{k}").choices(sounds[lang], k=3)) for k in range(9))
+    rows = [(i, text(lang, i), lang if i < 150 else None, None, None) for i in range(200) for lang in [["aa", "bb"][i % 2]]]
+    other = "Привет как дела сегодня хорошая погода в нашем городе"
+    kept = by_id(language.keep_identified(spark.createDataFrame(rows + [(900, other, None, None, None), (901, "дом", None, None, None)], SCHEMA)))
+    assert kept.keys() == {*range(200), 901}
+    assert all(kept[i]["lang"] == ["aa", "bb"][i % 2] for i in range(200))
+
+
 def test_unlabelled_texts_are_kept(spark, odd):
     unlabelled = odd.withColumn("lang", F.lit(None).cast("string")).union(
         spark.createDataFrame([(100, "12 + 3", None, None, None), (101, "日本", None, None, None)], SCHEMA))
@@ -316,6 +380,33 @@ def test_declared_links(spark):
     assert sorted(r["b"] for r in urls.declared_links(pages).collect()) == ["http://a.org/main", "https://b.org/new"]
 
 
+def test_links_are_resolved_as_in_a_browser(spark):
+    from urllib.parse import urljoin
+    bases = ["http://a.org/d/e/x?y#z", "https://a.org", "http://a.org/"]
+    links = ["//b.org/y", "y.html", "./y", "../y?a=1", "../../../y", "/m/../n/./o", "?q=1", "https://c.org/", "d/", "..", "mailto:x", "y?z=../w"]
+    table = spark.createDataFrame([(b, x) for b in bases for x in links], "base string, link string")
+    for row in table.select("base", "link", urls.resolved(F.col("base"), F.col("link")).alias("found")).collect():
+        expected = urljoin(row["base"] if row["base"] != "https://a.org" else "https://a.org/", row["link"])
+        if row["base"] == "https://a.org" and row["link"].startswith("?"):
+            expected = "https://a.org" + row["link"]
+        assert row["found"] == expected, row
+    html = '<link rel="canonical" href="/p?a=1&amp;b=&#39;2&#x27;">'
+    assert urls.declared_links(spark.createDataFrame([("http://a.org/x", html)], "url string, html string")).first()["b"] == "http://a.org/p?a=1&b='2'"
+
+
+def test_blocks_equal_a_plain_walk(spark):
+    r = random.Random(4)
+    names = [f"http://{h}/{p}{i}" for i in range(12) for h, p in (("a.net", "es/"), ("b.org", ""), ("www.example.com", "en/"), ("c.org", ""))]
+    links = [(r.choice(names), r.choice(names)) for _ in range(30)]
+    component = reached(names, lambda a, b: (a, b) in links or (b, a) in links)
+    blocked = {component[x] for x in names if "a.net" in x}
+    pages = spark.createDataFrame([(i, x, "other") for i, x in enumerate(names * 2)], "page_id int, url string, verdict string")
+    for row in urls.judge_urls(pages, spark.createDataFrame(links, "a string, b string")).collect():
+        rule = "block" if "a.net" in row["url"] else "allow" if "example" in row["url"] else None
+        assert row["verdict"] == (rule or ("block" if component[row["url"]] in blocked else "allow"))
+    assert urls.judge_urls(pages.limit(0), spark.createDataFrame([], "a string, b string")).count() == 0
+
+
 def test_variants_of_an_address_are_linked(spark, tmp_path):
     same = ["http://a.net/es", "https://www.a.net/es/", "https://m.A.net/es?utm_source=feed#top", "http://a.net/es/?gclid=1"]
     other = ["http://a.net/es?page=2", "http://b.a.net/es", "http://a.net/e", "http://m.net/", "http://net/", None, "es",
