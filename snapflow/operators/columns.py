@@ -101,13 +101,3 @@ def with_branch(df: DataFrame, column: str, name: str = "branch",
                 missing: str = "missing", present: str = "present") -> DataFrame:
     """Tag each row by whether ``column`` is NULL; an empty string is present."""
     return df.withColumn(name, F.when(F.col(column).isNull(), F.lit(missing)).otherwise(F.lit(present)))
-
-
-def filter_value(df: DataFrame, column: str, value: str) -> DataFrame:
-    """Rows whose ``column`` equals ``value`` exactly (case and padding matter)."""
-    return df.where(F.col(column) == F.lit(value))
-
-
-def split_on_null(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """Return (rows where ``column`` is NULL, rows where it is not)."""
-    return df.where(F.col(column).isNull()), df.where(F.col(column).isNotNull())

@@ -199,6 +199,20 @@ def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_capture.repair_history(spark, read_table(spark, data_dir, HISTORY), f"{db}.adj_history")
 
 
+# What stock keepers see of an adjustment.
+STOCK_COLUMNS = {"FPRODUCT": "product", "FLOCATION": "location", "FQTY": "quantity", "FADJREASON": "reason",
+                 "FSTATUS": "status", "sequence": "sequence"}
+STOCK_VIEW_SQL = f"SELECT {', '.join(f'{source} AS {shown}' for source, shown in STOCK_COLUMNS.items())} FROM adj_history"
+
+
+def publish_stock_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the history that stock keepers need, as a view on a copy of their own."""
+    db = scratch_database(spark, "publish_stock_view")
+    spark.sql(f"CREATE TABLE {db}.source USING parquet LOCATION '{table_path(data_dir, HISTORY)}'")
+    stored = read_table(spark, data_dir, HISTORY)
+    return change_capture.publish_view(spark, stored, f"{db}.source", f"{db}.adjustments", f"{db}.stock", STOCK_COLUMNS)
+
+
 CONFORMED_DIFF_SQL = (
     f"SELECT {cast_counts('BIGINT')} FROM adj_shard_a EXCEPT SELECT {cols()} FROM adj_history")
 

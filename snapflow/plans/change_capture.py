@@ -20,16 +20,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from snapflow.layouts import AUDIT_COLUMNS, HISTORY_DDL, SEQUENCE_COLUMN
-from snapflow.operators.changes import snapshot_except, union_all
-from snapflow.operators.columns import conform_schema, drop_audit_columns, drop_last_column
+from snapflow.operators.changes import row_count, snapshot_except, union_all
+from snapflow.operators.columns import conform_schema, drop_audit_columns, drop_last_column, project
 from snapflow.operators.row_index import add_to_row_index, keep_in_step, rows_not_indexed
 from snapflow.operators.sequence import assign_sequence, continue_sequence
 from snapflow.operators.versions import uniquely_numbered
 from snapflow.sinks.delimited import write_delimited
 from snapflow.sinks.leases import table_lease
-from snapflow.sinks.tables import (create_external_table, insert_append, insert_overwrite,
-                                   replace_table)
-from snapflow.sources.catalog import qualified_path, table_location
+from snapflow.sinks.tables import (create_external_table, create_table_like, create_view, insert_append,
+                                   insert_overwrite, replace_table)
+from snapflow.sources.catalog import qualified_path, table_location, table_scan
 from snapflow.sources.delimited import CTRL_A, PIPE, delimited_scan
 
 
@@ -178,6 +178,25 @@ def repair_history(spark: SparkSession, stored: DataFrame, out_table: str) -> Da
     return spark.table(out_table)
 
 
+def publish_view(spark: SparkSession, stored: DataFrame, like: str, table: str, view: str,
+                 columns: dict[str, str]) -> DataFrame:
+    """Copy ``stored`` into ``table``, laid out like ``like``, and offer chosen columns of it as ``view``.
+
+    ``columns`` maps stored names to those that readers see.  The view changes
+    only once the copy holds as many rows as ``stored``; it stays when the
+    session ends, on catalogs that do.  Returns the view's rows.
+    """
+    create_table_like(spark, table, like)
+    insert_overwrite(stored, table)
+    spark.catalog.refreshTable(table)
+    given, copied = (row_count(df).first()[0] for df in (stored, table_scan(spark, table)))
+    if given != copied:
+        raise RuntimeError(f"{table} holds {copied} of {given} rows; {view} was not changed")
+    names = ", ".join(f"`{source}` AS `{shown}`" for source, shown in columns.items())
+    create_view(spark, view, f"SELECT {names} FROM {table}", temporary=False)
+    return project(table_scan(spark, view), list(columns.values()))
+
+
 def conformed_diff(spark: SparkSession, source: DataFrame, stored: DataFrame,
                    out_table: str, drop: Sequence[str] = (SEQUENCE_COLUMN,),
                    index_table: str | None = None) -> DataFrame:

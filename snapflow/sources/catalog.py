@@ -1,4 +1,4 @@
-"""Reading catalog tables and Parquet datasets."""
+"""Reading catalog tables and finding where they lie."""
 
 from __future__ import annotations
 
@@ -10,11 +10,6 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file or directory; filters and projections reach the scan."""
-    return spark.read.parquet(path)
-
-
 def table_location(spark: SparkSession, name: str) -> str | None:
     """Storage location of a catalog table, or None if it has none."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()

@@ -45,6 +45,7 @@ CASES = [
     (Fl.enrich_join, Fl.ENRICHED_SQL),
     (Fl.current_flights, Fl.CURRENT_FLIGHTS_SQL),
     (Fl.merge_audit_counts, Fl.MERGE_AUDIT_SQL),
+    (A.publish_stock_view, A.STOCK_VIEW_SQL),
     (A.repair_history, A.REPAIRED_HISTORY_SQL),
     (S.write_escaped_text_round_trip, S.BOTH_SHARDS_ROWS_SQL),
     (S.pipe_delimited_round_trip, S.SHARD_A_ROWS_SQL),

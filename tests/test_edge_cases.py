@@ -380,7 +380,6 @@ def test_project_count_and_filter(spark):
     assert columns.project(df, {"v": "value", "k": "key"}).columns == ["value", "key"]
     assert columns.project(df, ["v"]).columns == ["v"]
     assert changes.row_count(df).first()[0] == 2
-    assert [r["k"] for r in columns.filter_value(df, "t", "StartOfFlight_json").collect()] == [1]
 
 
 def test_views_and_like(spark):
