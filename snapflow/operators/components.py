@@ -12,13 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapflow.session import scratch_path
-
-
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from snapflow.sinks.files import stored
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -28,18 +22,18 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     a node that has only such loops is left out.
     """
     pairs = links.select(F.col(f"`{a}`").alias("a"), F.col(f"`{b}`").alias("b")).where("a <> b")
-    pairs = _stored(pairs.union(pairs.select("b", "a")).distinct(), "links")
+    pairs = stored(pairs.union(pairs.select("b", "a")).distinct(), "links")
     rounds: list[DataFrame] = []
     while not pairs.isEmpty():
         order = lambda node: F.struct(F.xxhash64(F.lit(len(rounds)), node), node.alias("node"))
-        joined = _stored(
+        joined = stored(
             pairs.groupBy(F.col("a").alias("node"))
             .agg(F.min(order(F.col("b"))).alias("nearest"))
             .select("node", F.least("nearest", order(F.col("node"))).getField("node").alias("root")),
             "contracted_nodes")
         rounds.append(joined)
         ends = [joined.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")) for end in "ab"]
-        pairs = _stored(pairs.join(ends[0], "a").join(ends[1], "b").where("root_a <> root_b")
+        pairs = stored(pairs.join(ends[0], "a").join(ends[1], "b").where("root_a <> root_b")
                         .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct(), "links")
     if not rounds:
         return pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
@@ -48,6 +42,6 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         later = rooted.select(F.col("node").alias("root"), F.col("root").alias("last_root"))
         rooted = rounds.pop().join(later, "root", "left").select(
             "node", F.coalesce("last_root", "root").alias("root"))
-    rooted = _stored(rooted, "rooted_nodes")
+    rooted = stored(rooted, "rooted_nodes")
     names = rooted.groupBy("root").agg(F.min("node").alias("component"))
     return rooted.join(names, "root").select("node", "component")

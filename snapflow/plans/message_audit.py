@@ -17,6 +17,7 @@ from snapflow.plans.datasets import FLIGHT_HISTORY, FLIGHT_MESSAGES, read_table
 from snapflow.plans.reconcile import MESSAGE_FIELDS, MESSAGE_ROOT, OUTCOME
 from snapflow.plans.sql_text import epoch, json_field
 from snapflow.session import scratch_database
+from snapflow.sinks.files import stored
 from snapflow.sinks.tables import replace_table
 
 SAME = ["tail_number", "flight_number", "org_airport", "dest_airport"]
@@ -48,8 +49,10 @@ def audit_messages(spark: SparkSession, messages: DataFrame, history: DataFrame,
     ``no_flight`` (no stored departure within ``seconds`` of the start), else
     ``matched``.  Unreadable messages are saved whole as ``quarantine_table``.
     """
-    read = _read(messages)
-    replace_table(read.where(F.col("start").isNotNull() & ~F.col("readable")).select(*messages.columns), quarantine_table)
+    unreadable = F.col("start").isNotNull() & ~F.col("readable")
+    # Each payload is parsed once; only those to be set aside are kept.
+    read = stored(_read(messages).withColumn("msg_data", F.when(unreadable, F.col("msg_data"))), "parsed_messages")
+    replace_table(read.where(unreadable).select("flight_id", "msg_type", "msg_data"), quarantine_table)
 
     usable = read.where(F.col("start").isNotNull() & F.col("readable"))
     starts = usable.where("start").select(*SAME, "at").distinct()
@@ -58,17 +61,17 @@ def audit_messages(spark: SparkSession, messages: DataFrame, history: DataFrame,
     departures = history.select(
         F.trim("tail_number").alias("tail_number"), F.trim("flight_number").alias("flight_number"),
         epoch_seconds("actual_departure_time").alias("departed")).where("departed IS NOT NULL").distinct()
-    stored = (starts.withColumn("stretch", F.explode(F.array(near - 1, near, near + 1)))
-              .join(departures.withColumn("stretch", F.floor(F.col("departed") / width)), [*SAME[:2], "stretch"])
-              .where(F.abs(F.col("at") - F.col("departed")) <= seconds)
-              .select(*SAME, "at").distinct().withColumn("stored", F.lit(True)))
+    flown = (starts.withColumn("stretch", F.explode(F.array(near - 1, near, near + 1)))
+             .join(departures.withColumn("stretch", F.floor(F.col("departed") / width)), [*SAME[:2], "stretch"])
+             .where(F.abs(F.col("at") - F.col("departed")) <= seconds)
+             .select(*SAME, "at").distinct().withColumn("stored", F.lit(True)))
     flights = (usable.groupBy(*SAME).agg(F.max("start").alias("started"), F.max(~F.col("start")).alias("ended"))
-               .join(stored.select(*SAME).distinct().withColumn("any_stored", F.lit(True)), SAME, "left"))
+               .join(flown.select(*SAME).distinct().withColumn("any_stored", F.lit(True)), SAME, "left"))
 
     found = F.when(F.col("start"), F.col("stored")).otherwise(F.col("any_stored"))
     outcome = (F.when(F.col("start").isNull(), "ignored").when(~F.col("readable"), "unreadable")
                .when(~(F.col("started") & F.col("ended")), "unpaired").when(found, "matched").otherwise("no_flight"))
-    return (read.drop("msg_data").join(flights, SAME, "left").join(stored, [*SAME, "at"], "left")
+    return (read.drop("msg_data").join(flights, SAME, "left").join(flown, [*SAME, "at"], "left")
             .select("flight_id", "msg_type", outcome.alias(OUTCOME)))
 
 
