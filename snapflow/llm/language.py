@@ -133,19 +133,22 @@ def keep_identified(docs: DataFrame) -> DataFrame:
 
     Rejected are null texts, those without a letter, and texts of ``MIN_LETTERS``
     letters or more whose score is close to a guess (``MIN_CERTAINTY``); shorter
-    ones say too little to be judged, and one language alone rejects no text.  A missing ``lang`` is filled in.  Without labels there
-    is no model; then only null texts and those without a letter are dropped.
+    ones say too little to be judged, and one language alone rejects no text.
+    A missing ``lang`` is filled in; other columns stay, whatever their names.
+    Without labels there is no model; then only null texts and those without a
+    letter are dropped.
     """
     model = fit_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify(docs, model)
+    own = {c: f"__own_{c}" for c in ("lang_pred", "score")}
+    judged = identify(docs.withColumnsRenamed(own), model)
     short = F.length(F.regexp_replace(F.substring("text", 1, 50 * MIN_LETTERS), r"\P{L}", "")) < MIN_LETTERS
     guess = 1 / len(model.languages)
     least = guess + MIN_CERTAINTY * (1 - guess) if guess < 1 else 0.0
     known = (F.col("lang_pred") != UNKNOWN) & ((F.col("score") >= least) | short)
     return judged.where(known).select(*[
-        F.coalesce("lang", "lang_pred").alias(c) if c == "lang" else F.col(f"`{c}`") for c in docs.columns])
+        F.coalesce("lang", "lang_pred").alias(c) if c == "lang" else F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns])
 
 
 def identify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
