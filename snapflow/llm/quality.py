@@ -43,17 +43,17 @@ def text_counts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a
     word equal to an earlier one), ``n_lines`` (lines with a word),
-    ``n_repeat_words`` (words in eight-word windows found twice or more) and
-    ``n_shouts`` (runs of capitals).
+    ``n_repeat_words`` (words in eight-word windows found twice or more),
+    ``n_shouts`` (runs of capitals) and ``text_code`` (a hash of the text).
     """
     whole = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     split = whole.select(
-        "doc_id", F.array_remove(F.split("text", WHITE_RUN), "").alias("words"),
+        "doc_id", F.xxhash64("text").alias("text_code"), F.array_remove(F.split("text", WHITE_RUN), "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(WHITE_RUN.replace("[", "[^"))).alias("lines"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
         F.regexp_count("text", F.lit("[A-Z]{2,}")).cast("bigint").alias("n_shouts"))
     counted = split.select(
-        "doc_id", "n_symbols", "n_shouts", F.size("words").cast("bigint").alias("n_words"),
+        "doc_id", "text_code", "n_symbols", "n_shouts", F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         F.size("lines").cast("bigint").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
@@ -75,7 +75,7 @@ def text_counts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         (seen["n"] + F.least(F.lit(WINDOW_WORDS), at - seen["last"])).alias("n"), at.alias("last")),
         lambda seen: seen["n"])
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                        F.coalesce(covered, F.lit(0)).alias("n_repeat_words"), "n_lines", "n_shouts")
+                        F.coalesce(covered, F.lit(0)).alias("n_repeat_words"), "n_lines", "n_shouts", "text_code")
 
 
 def _measured(counts: DataFrame) -> DataFrame:
@@ -140,12 +140,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     """Counts and the verdict ``kept`` for every row of ``docs``.
 
     ``base_failed`` marks texts under 20 words or with over 30 % repeated
-    words.  ``labels`` has ``doc_id`` and ``quality`` (1: good).  Repeated rows
-    are all returned; an empty table gives an empty result.
+    words.  ``labels`` has ``doc_id`` and ``quality`` (1: good); copies of a
+    good text prove no more than one of them.  Repeated rows are all returned;
+    an empty table gives an empty result.
     """
     counts = stored(_measured(text_counts(docs, doc_id, text)), "text_counts")
     good = labels.where("quality = 1").select("doc_id").distinct()
-    cutoffs = (proven_cutoffs(counts.join(good, "doc_id", "left_semi"))
+    cutoffs = (proven_cutoffs(counts.join(good, "doc_id", "left_semi").dropDuplicates(["text_code"]))
                .groupBy("length_class").agg(F.map_from_entries(F.collect_list(F.struct("share", "cutoff"))).alias("cutoffs")))
     over = reduce(Column.__or__, (F.coalesce(F.col(s) > F.col("cutoffs")[s], F.lit(False)) for s in SHARES))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))

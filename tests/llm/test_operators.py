@@ -225,6 +225,16 @@ def test_binomial_bound_and_cutoffs(spark, odd, empty):
     assert quality.judge_quality(empty, labels).count() == 0
 
 
+def test_copies_of_a_good_text_prove_nothing_more(spark):
+    # Made-up texts of 30 words: 90 different ones or 90 copies, and one full of symbols.
+    def kept(seeds):
+        rows = [(i, made(seed, 30), None, None, None) for i, seed in enumerate(seeds)] + [(900, made(900, 30) + " " + "#" * 90, None, None, None)]
+        docs = spark.createDataFrame(rows, SCHEMA)
+        return by_id(quality.judge_quality(docs, docs.where("doc_id < 900").select("doc_id", F.lit(1).alias("quality"))))[900]["kept"]
+    assert not kept(range(90))
+    assert kept([1] * 90)
+
+
 def test_few_labels_prove_some_cutoffs(spark):
     good = lambda n: spark.range(n).select(F.lit(3).alias("length_class"), *[
         F.when(F.col("id") == 0, at).otherwise(0).cast("bigint").alias(s) for at, s in enumerate(quality.SHARES)])
