@@ -3,11 +3,14 @@
 A fingerprint is mapped to the number of set bits in each of its 32 two-bit
 segments.  The Manhattan distance of two such vectors never exceeds the
 number of differing bits, so fingerprints within three bits have vectors
-within three steps, and within one step in one half of the segments.  Each
-half is a grid cell: a fingerprint is looked up in its own cell and in the
-cells one step up, which meets every partner at most one step away.  The
-pairs that meet are verified on their bits.  Only distinct fingerprints are
-joined, so copies never multiply.
+within three steps, and in one half of the segments they differ in one bit at
+most.  Each half is a grid cell.  Either the halves are equal, or the partner
+lies in a cell one step away and differs in two bits at most in the other
+half, so that one of three parts of that half is equal.  Looking a fingerprint
+up by these cells and parts meets every partner and, among random
+fingerprints, about seven others in a billion.  The pairs that meet are
+verified on their bits.  Only distinct fingerprints are joined, so copies
+never multiply.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SEED = 42
 WORDS_AT_ONCE = 1 << 16
+# First bit and width of the three parts of a half.
+PARTS = ((0, 11), (11, 11), (22, 10))
 
 # The eight bits of each byte value, highest first.
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
@@ -68,31 +73,45 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def _halves(code: Column) -> list[Column]:
-    """The segment counts of both halves, two bits for each of 16 segments."""
+    """Both 32-bit halves of ``code``, the upper one first."""
+    return [F.shiftrightunsigned(code, 32), code.bitwiseAND(F.lit(0xFFFFFFFF))]
+
+
+def _segment_counts(code: Column) -> Column:
+    """The set bits of each two-bit segment, written in the segment's place."""
     even, above = F.lit(0x5555555555555555), F.shiftrightunsigned(code, 1)
     both, one = (x.bitwiseAND(even) for x in (code.bitwiseAND(above), code.bitwiseXOR(above)))
-    counts = F.shiftleft(both, 1).bitwiseOR(one)
-    return [F.shiftrightunsigned(counts, 32), counts.bitwiseAND(F.lit(0xFFFFFFFF))]
+    return F.shiftleft(both, 1).bitwiseOR(one)
+
+
+def _lookups(code: Column) -> tuple[Column, Column]:
+    """The keys under which a fingerprint looks for partners, and those under which it is found."""
+    sought, found = [], []
+    halves = _halves(code)
+    for half, (bits, cell) in enumerate(zip(halves, _halves(_segment_counts(code)))):
+        # A key holds a cell, its half, the number of the part and the part's bits; equal halves have number 3.
+        tag = lambda number: F.lit(number << 33 | half << 32)
+        equal = F.array(bits.bitwiseOR(tag(3)))
+        parts = F.array(*[F.shiftleft(F.shiftrightunsigned(halves[1 - half], start).bitwiseAND(F.lit((1 << width) - 1)), 35)
+                          .bitwiseOR(tag(number)) for number, (start, width) in enumerate(PARTS)])
+        up = F.transform(F.filter(F.lit([1 << 2 * i for i in range(16)]).cast("array<bigint>"), lambda step: cell.bitwiseAND(
+            step * 2) == 0), lambda step: cell + step)
+        sought += [equal, F.flatten(F.transform(up, lambda at: F.transform(parts, lambda part: part.bitwiseOR(at))))]
+        found += [equal, F.transform(parts, lambda part: part.bitwiseOR(cell))]
+    return F.concat(*sought), F.concat(*found)
 
 
 def near_pairs(codes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Pairs ``a``, ``b`` of distinct ``code`` values that differ in at most ``max_distance`` bits.
 
     ``max_distance`` is at most 3: beyond it a partner may be two steps away
-    in both halves.  A pair may be returned more than once.
+    in both halves.  A pair may be returned more than once, in either order.
     """
     if max_distance > 3:
         raise ValueError("the grid finds partners within 3 bits")
-    code = F.col("code")
-    homes, around = [], []
-    for half, cell in enumerate(_halves(code)):
-        named = lambda at: at.bitwiseOR(F.lit(half << 32))
-        steps = F.filter(F.transform(F.lit([1 << 2 * i for i in range(16)]).cast("array<bigint>"), lambda step: F.when(
-            cell.bitwiseAND(step * 2) == 0, named(cell + step))), lambda at: at.isNotNull())
-        homes.append(named(cell))
-        around.append(F.concat(F.array(named(cell)), steps))
-    left = codes.select(code.alias("a"), F.explode(F.concat(*around)).alias("cell"))
-    right = codes.select(code.alias("b"), F.explode(F.array(*homes)).alias("cell"))
+    sought, found = _lookups(F.col("code"))
+    left = codes.select(F.col("code").alias("a"), F.explode(sought).alias("cell"))
+    right = codes.select(F.col("code").alias("b"), F.explode(found).alias("cell"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
     return (left.join(right, (left["cell"] == right["cell"]) & (F.col("a") != F.col("b")) & close)
             .select("a", "b"))
