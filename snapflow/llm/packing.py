@@ -73,15 +73,17 @@ def pack(lengths: DataFrame, length: str = "n_tokens", buckets: int = BUCKETS,
     bucket fewer, and a document longer than the budget is a batch of its own.
     A null length counts as 0; rows without tokens share batches of the
     smallest bucket.  An empty table gives an empty result.
+
+    ``lengths`` is read three times and not copied, since it may hold whole
+    texts; store it first if it is costly to compute or differs between runs.
     """
     columns = [F.col(f"`{c}`") for c in lengths.columns if c not in ("bucket_length", "batch_id")]
     size = F.coalesce(F.col(f"`{length}`"), F.lit(0)).cast("bigint")
-    rows = stored(lengths.select(F.struct(*columns).alias("row"), size.alias("size"),
-                                 _candidate_bound(size).alias("bound")), "lengths")
+    rows = lengths.select(F.struct(*columns).alias("row"), size.alias("size"))
     # One row per candidate bound: 512 and 256 for each further power of two.
     # The longest length found in each is what a bucket is padded to.
-    histogram = sorted(rows.groupBy("bound").agg(F.max("size").alias("longest"), F.count(F.lit(1)), F.sum("size"))
-                       .drop("bound").collect())
+    histogram = sorted(rows.groupBy(_candidate_bound(F.col("size")).alias("bound"))
+                       .agg(F.max("size").alias("longest"), F.count(F.lit(1)), F.sum("size")).drop("bound").collect())
     chosen = best_bounds(*(list(x) for x in zip(*histogram)), buckets) if histogram else [0]
     bucket = F.element_at(F.filter(F.lit(chosen).cast("array<bigint>"), lambda b: b >= F.col("size")), 1)
 
@@ -109,8 +111,8 @@ def pack(lengths: DataFrame, length: str = "n_tokens", buckets: int = BUCKETS,
 
 def pack_documents(docs: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``bucket_length`` and ``batch_id`` of every document, a token being a word."""
-    return pack(docs.select("doc_id", word_count(F.col("text")).alias("n_tokens")),
-                buckets=buckets, batch_tokens=batch_tokens)
+    lengths = stored(docs.select("doc_id", word_count(F.col("text")).alias("n_tokens")), "lengths")
+    return pack(lengths, buckets=buckets, batch_tokens=batch_tokens)
 
 
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
