@@ -11,6 +11,7 @@ hashes.  Everything is one projection over built-in functions.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ SOCIAL_RANGE = (898 * 99, 9999)
 DAY_RANGE = (17, 4297)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _hashed(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), *parts), 256)
 
@@ -54,7 +60,7 @@ def feistel(value: Column, left_range: Column, right_range: Column, key: str, ki
     The two halves are shifted in turn by a keyed hash of the other, which is
     a permutation for any two ranges.
     """
-    begin = F.struct(F.call_function("div", value, right_range).alias("left"), (value % right_range).alias("right"))
+    begin = _once(value, lambda n: F.struct(F.call_function("div", n, right_range).alias("left"), (n % right_range).alias("right")))
 
     def shifted(half: Column, other: Column, size: Column, turn: Column) -> Column:
         code = F.conv(F.substring(_hashed(key, F.lit(kind), size, turn, other), 1, 15), 16, 10).cast("bigint")
@@ -91,20 +97,20 @@ def luhn_sum(digits: Column) -> Column:
 def _same_shape(found: Column, digits: Column) -> Column:
     """``found`` with its digits replaced in order by ``digits``."""
     begin = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
-    return F.aggregate(
+    return _once(digits, lambda digits: F.aggregate(
         F.split(found, ""), begin,
         lambda made, char: F.when(char.rlike("[0-9]"), F.struct(
             F.concat(made["text"], F.substr(digits, made["at"], F.lit(1))).alias("text"), (made["at"] + 1).alias("at"))
         ).otherwise(F.struct(F.concat(made["text"], char).alias("text"), made["at"].alias("at"))),
-        lambda made: made["text"])
+        lambda made: made["text"]))
 
 
 def _card(found: Column, digits: Column, key: str) -> Column:
     # The first digit names the network and stays; the last one is the check digit.
     inner = permuted_digits(F.substr(digits, F.lit(2), F.length(digits) - 2), key, "card")
-    body = F.concat(F.substring(digits, 1, 1), inner)
-    check = (10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
-    return F.when(luhn_sum(digits) % 10 == 0, _same_shape(found, F.concat(body, check.cast("string")))).otherwise(found)
+    check = lambda body: (10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
+    made = _once(F.concat(F.substring(digits, 1, 1), inner), lambda body: F.concat(body, check(body).cast("string")))
+    return F.when(luhn_sum(digits) % 10 == 0, _same_shape(found, made)).otherwise(found)
 
 
 def _phone(found: Column, digits: Column, key: str) -> Column:
@@ -141,16 +147,19 @@ def _account(found: Column, key: str) -> Column:
     some = F.least(F.length(digits), F.lit(18))
     fixed = F.length(digits) - some
     other = F.concat(F.substr(digits, F.lit(1), fixed), permuted_digits(F.substr(digits, fixed + 1), key, "account"))
-    unchecked = _same_shape(F.concat(F.substring(account, 1, 2), F.lit("00"), F.substr(account, F.lit(5))), F.concat(F.lit("00"), other))
-    check = F.lpad((98 - account_remainder(unchecked)).cast("string"), 2, "0")
+    unchecked = lambda other: _same_shape(
+        F.concat(F.substring(account, 1, 2), F.lit("00"), F.substr(account, F.lit(5))), F.concat(F.lit("00"), other))
+    check = lambda other: F.lpad((98 - _once(unchecked(other), account_remainder)).cast("string"), 2, "0")
     valid = (account_remainder(account) == 1) & (F.length(digits) > 1)
-    return F.when(valid, _same_shape(found, F.concat(check, other))).otherwise(found)
+    made = _once(other, lambda other: F.concat(check(other), other))
+    return F.when(valid, _same_shape(found, made)).otherwise(found)
 
 
 def _address(found: Column, key: str) -> Column:
     number = F.aggregate(F.split(found, r"\."), F.lit(0).cast("bigint"), lambda n, part: n * 256 + part.cast("int"))
     made = feistel(number, F.lit(65536), F.lit(65536), key, "address")
-    return F.concat_ws(".", *[F.shiftright(made, bits).bitwiseAND(F.lit(255)).cast("string") for bits in (24, 16, 8, 0)])
+    return _once(made, lambda made: F.concat_ws(
+        ".", *[F.shiftright(made, bits).bitwiseAND(F.lit(255)).cast("string") for bits in (24, 16, 8, 0)]))
 
 
 def _date(found: Column, key: str) -> Column:
@@ -164,7 +173,10 @@ def _date(found: Column, key: str) -> Column:
 
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one value that ``ANY`` found; what fails its check stays as it is."""
-    digits = F.regexp_replace(found, "[^0-9]", "")
+    return _once(F.regexp_replace(found, "[^0-9]", ""), lambda digits: _pseudonym(found, digits, key))
+
+
+def _pseudonym(found: Column, digits: Column, key: str) -> Column:
     is_kind = lambda shape: found.rlike(f"^(?:{shape})$")
     code = _hashed(key, F.lower(found))
     secret = F.substr(F.concat(code, _hashed(key, code)), F.lit(1), F.length(found))
