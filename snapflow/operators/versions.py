repair_history: compare whole rows only where a hash or number repeats

Symptom: repairing 28 MB of history wrote 372 MB of shuffle and read 840 MB, though few rows need repair.
Evidence: every whole row was shuffled four times: to find copies, to order the rows of a number, and twice to join the two.
Fix: row hashes and numbers, which are narrow, now tell which numbers are in doubt. Only their rows are grouped, ordered and renumbered in full; the others are shuffled once and stay as they are. No table is broadcast by hint.
Effect: at 1 GB of input CPU 465 -> 383 s, shuffle 3.75 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.47 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 285 -> 159 MB; at 6 GB of input CPU 1984 -> 1134 s, shuffle 22.57 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 7.23 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 470 -> 504 MB; with hot keys, at 1 GB of input CPU 478 -> 358 s, shuffle 3.74 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.47 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 285 -> 159 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapflow.functions.times import epoch_seconds
@@ -12,6 +12,7 @@ from snapflow.operators.sequence import assign_dense_sequence, next_sequence_sta
 _SHARED = "__snapflow_shared"
 _FIRST = "__snapflow_first"
 _ROWS = "__snapflow_rows"
+_HASH = "__snapflow_hash"
 
 
 def newest_versions(history: DataFrame, key: str = "id", time: str = "modified_date_time",
@@ -29,6 +30,15 @@ def newest_versions(history: DataFrame, key: str = "id", time: str = "modified_d
     return history.groupBy(F.col(key).alias("__snapflow_key")).agg(F.max(rank).alias("newest")).select("newest.version.*")
 
 
+def _doubtful_numbers(stored: DataFrame, names: list[str], column: str) -> DataFrame:
+    """Numbers of rows that may be stored again or share their number, found by hashes instead of whole rows."""
+    hashed = stored.select(column, F.xxhash64(*[F.col(f"`{c}`") for c in names]).alias(_HASH))
+    copied = hashed.groupBy(_HASH).agg(F.count(F.lit(1)).alias(_ROWS)).where(F.col(_ROWS) > 1)
+    numbers = hashed.join(copied, _HASH, "left").groupBy(F.col(column).alias(_SHARED)).agg(
+        F.min(_HASH).alias(_FIRST), F.max(_HASH).alias(_HASH), F.max(_ROWS).alias(_ROWS))
+    return numbers.where((F.col(_FIRST) < F.col(_HASH)) | F.col(_ROWS).isNotNull()).select(_SHARED)
+
+
 def uniquely_numbered(stored: DataFrame, column: str = SEQUENCE_COLUMN) -> DataFrame:
     """Each distinct row of ``stored`` once, under a number that no other row has.
 
@@ -36,8 +46,21 @@ def uniquely_numbered(stored: DataFrame, column: str = SEQUENCE_COLUMN) -> DataF
     the first in column order keeps it and the others are numbered after the
     largest stored number, by shared number and column order.  Applied to its
     own result it changes nothing.
+
+    Whole rows are compared only where a row's hash or its number occurs
+    again.  All copies of a row and all rows of one number are among those, so
+    the others stay as they are.
     """
     names = [c for c in stored.columns if c != column]
+    doubtful = _doubtful_numbers(stored, names, column)
+    among = stored[column].eqNullSafe(doubtful[_SHARED])
+    settled = stored.join(doubtful, among, "left_anti").select(*[F.col(f"`{c}`") for c in names], column)
+    repaired = _renumbered(stored.join(doubtful, among, "left_semi"), names, column, next_sequence_start(stored, column))
+    return settled.unionByName(repaired)
+
+
+def _renumbered(stored: DataFrame, names: list[str], column: str, start: Column) -> DataFrame:
+    """The distinct rows of ``stored``; those that hold another row's number are numbered from ``start``."""
     row = F.struct(*[F.col(f"`{c}`") for c in names])
     rows = stored.groupBy(*[F.col(f"`{c}`") for c in names]).agg(F.min(column).alias(_SHARED))
     shared = (rows.groupBy(_SHARED).agg(F.min(row).alias(_FIRST), F.count(F.lit(1)).alias(_ROWS))
@@ -47,5 +70,5 @@ def uniquely_numbered(stored: DataFrame, column: str = SEQUENCE_COLUMN) -> DataF
     late = F.col(_FIRST).isNotNull() & ~row.eqNullSafe(F.col(_FIRST))
     kept = judged.where(~late).select(*[F.col(f"`{c}`") for c in names], F.col(_SHARED).alias(column))
     moved = assign_dense_sequence(judged.where(late).drop(_FIRST), [_SHARED, *names], column=column,
-                                  start=next_sequence_start(stored, column), distinct_rows=True)
+                                  start=start, distinct_rows=True)
     return kept.unionByName(moved.drop(_SHARED))

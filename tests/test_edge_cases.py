@@ -14,7 +14,7 @@ from snapflow.functions.ids import fill_missing_ids
 from snapflow.functions.json_fields import extract_json_fields
 from snapflow.functions.times import shifted_time
 from snapflow.functions.tokens import tokenize
-from snapflow.operators import changes, columns, matching, sequence, windows
+from snapflow.operators import changes, columns, matching, sequence, versions, windows
 from snapflow.plans import change_capture, reconcile
 from snapflow.sinks.delimited import write_delimited
 from snapflow.sources.delimited import CTRL_A, PIPE, delimited_scan
@@ -511,3 +511,27 @@ def test_stream_batches_can_be_shown(spark, capsys):
     assert sorted((r[1], r[2]) for r in read_word_counts(spark, f"{root}/sink").collect()) == [
         ("x", 2), ("y", 1)]
     assert "batch_start" in capsys.readouterr().out
+
+
+def test_repair_compares_only_doubtful_rows_in_full(spark, monkeypatch):
+    compared, renumbered = [], versions._renumbered
+    monkeypatch.setattr(versions, "_renumbered", lambda rows, *rest: compared.append(rows) or renumbered(rows, *rest))
+    plain = [(i, "x", None, 100 + i) for i in range(50)]
+    stored = spark.createDataFrame(plain + [
+        (60, "twice", None, 1), (60, "twice", None, 2), (60, "twice", None, 2),  # one row under two numbers
+        (61, "b", None, 3), (61, "a", None, 3), (61, None, None, 3),  # three rows under one
+        (62, "b", None, 2),  # shares a number that the first row gives up
+        (63, None, "c", 4), (63, "c", None, 5),  # other rows of equal hash
+    ], "k int, a string, b string, sequence bigint")
+    assert rows(versions.uniquely_numbered(stored)) == sorted(plain + [
+        (60, "twice", None, 1), (61, None, None, 3), (61, "a", None, 150), (61, "b", None, 151), (62, "b", None, 2),
+        (63, None, "c", 4), (63, "c", None, 5)], key=repr)
+    assert {r["k"] for r in compared[0].collect()} == {60, 61, 62, 63}
+
+
+def test_repair_keeps_rows_without_a_number(spark):
+    schema = "k int, a string, sequence bigint"
+    stored = spark.createDataFrame([(1, None, None), (1, None, None), (2, "a", None), (3, "b", None), (3, "b", 7), (None, None, 7)], schema)
+    assert rows(versions.uniquely_numbered(stored)) == sorted(
+        [(1, None, None), (2, "a", None), (None, None, 7), (3, "b", 8)], key=repr)
+    assert rows(versions.uniquely_numbered(spark.createDataFrame([], schema))) == []
