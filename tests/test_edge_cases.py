@@ -59,6 +59,30 @@ def test_except_text_is_exact(spark):
         [(" POSTED",), ("posted",), ("",), (None,)], key=repr)
 
 
+def test_looked_up_rows_are_not_shuffled_whole(spark):
+    left = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, v string")
+    right = spark.createDataFrame([(2, None), (3, "c")], "k bigint, v string")
+    found = changes.row_presence(left, right, right_rows=False)
+    assert rows(found) == sorted([(1, "a", 2, 0), (2, None, 1, 1), (None, None, 0, 1)], key=repr)
+    assert rows(changes.row_presence(left, right)) == sorted([(1, "a", 2, 0), (2, None, 1, 1), (3, "c", 0, 1)], key=repr)
+
+
+def test_rows_that_read_alike_stay_apart(spark):
+    alike = [("a", "b"), ("ab", ""), ("", "ab"), ("a1:b", ""), ("a", "1:b"), ("-", None), (None, "-"), (None, None), ("", None),
+             (None, ""), ("-", "-"), ("1:-", None), ("é", "e"), ("e\u0301", "e")]
+    stored = spark.createDataFrame(alike, "a string, b string")
+    for row in alike:
+        one = spark.createDataFrame([row], "a string, b string")
+        assert rows(changes.vanished_rows(stored, one)) == sorted(set(alike) - {row}, key=repr)
+
+
+def test_difference_of_fractions_and_lists(spark):
+    schema = "x double, l array<string>"
+    stored = spark.createDataFrame([(0.0, ["a", "b"]), (float("nan"), None), (1.5, ["a, b"])], schema)
+    snapshot = spark.createDataFrame([(-0.0, ["a", "b"]), (float("nan"), None), (1.5, ["a", "b"])], schema)
+    assert rows(changes.vanished_rows(stored, snapshot)) == [(1.5, ["a, b"])]
+
+
 @pytest.mark.parametrize("parts", [1, 3, 7])
 def test_dense_sequence_any_partitioning(spark, parts):
     df = spark.createDataFrame([(3, "c"), (1, None), (2, "b"), (1, "a")], "k int, v string")
