@@ -44,7 +44,8 @@ def classify_changes(snapshot: DataFrame, history: DataFrame, key: Sequence[str]
     greatest snapshot row and the newest stored one, so a record with very many
     rows costs one row for each task.
     """
-    names = snapshot.columns
+    # The key is the same in all rows of a record, so they travel without it.
+    names = [c for c in snapshot.columns if c not in key]
     row = F.struct(*names)
     both = snapshot.select(*key, row.alias("now"), F.lit(None).cast("bigint").alias("number"), F.lit(None).cast(
         snapshot.select(row.alias("r")).schema["r"].dataType).alias("then")).union(

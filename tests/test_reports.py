@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from snapflow.layouts import FLIGHT_COLUMNS
 from snapflow.operators.versions import newest_versions
 from snapflow.operators.windows import lookback_months
-from snapflow.plans import flight_reports
+from snapflow.plans import adjustment_reports, flight_reports
 from snapflow.plans.datasets import read_table
 from snapflow.streaming import compaction, flight_status, word_count
 
@@ -176,3 +176,18 @@ def test_any_quote_character_keeps_every_value(spark, tmp_path, sep, quote):
     assert rows_of(quoted_scan(spark, f"{tmp_path}/q", df.schema, sep, quote)) == rows_of(df)
     text = spark.read.text(f"{tmp_path}/q")
     assert text.count() == len(values) and "".join(r[0] for r in text.collect()).count('"') == 1
+
+
+def test_changes_are_told_apart_with_the_key_sent_once(spark):
+    columns = "ID int, FPALLETID string, v string"
+    snapshot = spark.createDataFrame([(1, "p", "new"), (2, None, "x"), (2, None, None), (3, "p", "x"), (3, "p", "x"), (None, None, None),
+                                      (4, "p", "same")], columns)
+    history = spark.createDataFrame([(1, "p", "new", 1), (1, "p", "old", 2), (None, None, "x", 3), (4, "p", "same", 4), (5, None, "x", 5),
+                                     (4, "p", "greater", 4), (2, None, "x", 6)], f"{columns}, sequence bigint")
+    found = adjustment_reports.classify_changes(snapshot, history)
+    assert rows_of(found) == Counter([(1, "p", "updated", ("v",)), (2, None, "conflict", None), (3, "p", "inserted", None),
+                                      (None, None, "updated", ("v",)), (5, None, "deleted", None)])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "struct(v, " in plan and "struct(ID, " not in plan
+    keys = [df.select("ID", "FPALLETID", *rest) for df, rest in ((snapshot, []), (history, ["sequence"]))]
+    assert rows_of(adjustment_reports.classify_changes(*keys)) == Counter([(3, "p", "inserted", None), (5, None, "deleted", None)])
